@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonvault.sources.landing import read_landed
+
 LOADED_AT = "silver_loaded_at"
 
 
@@ -26,8 +28,6 @@ def stamp_loaded_at(df: DataFrame, name: str = LOADED_AT, *, at: datetime | None
     return df.withColumn(name, loaded_at_value(at))
 
 
-def schedules_stamped(spark, landing_dir: str) -> DataFrame:
+def schedules_stamped(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed schedules, every row kept, stamped with one load time for the query."""
-    from seasonvault.sources.landing import read_landed
-
     return stamp_loaded_at(read_landed(spark, landing_dir, "schedules"))

@@ -135,11 +135,11 @@ GATE_REQUIRED_COLUMNS_SQL = """
 WITH required(dataset, "column") AS (
   VALUES ('schedules', 'game_id'), ('pbp', 'game_id'), ('pbp', 'play_id'),
          ('rosters', 'gsis_id'), ('pbp_resend', 'game_id'), ('pbp_resend', 'play_id'))
-SELECT r.dataset, r."column", c.column_name IS NOT NULL AS present,
-       c.column_name IS NOT NULL AS passed
-FROM required r
-LEFT JOIN information_schema.columns c
-  ON c.table_name = r.dataset AND c.column_name = r."column"
+SELECT dataset, "column", present, present AS passed FROM (
+  SELECT r.dataset, r."column",
+         EXISTS (SELECT 1 FROM information_schema.columns c
+                 WHERE c.table_name = r.dataset AND c.column_name = r."column") AS present
+  FROM required r)
 """
 
 GATE_NON_NULL_KEYS_SQL = """

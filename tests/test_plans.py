@@ -57,3 +57,11 @@ def test_no_python_udf_in_plans(spark, small_landing):
     for df in (pbp_one_per_play(spark, small_landing), gate_null_rate_report(spark, small_landing)):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_link_checks_reduce_before_joining(spark, small_landing):
+    from seasonvault.plans.links import pbp_player_links
+
+    text = plan(pbp_player_links(spark, small_landing))
+    assert "partial_count" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
