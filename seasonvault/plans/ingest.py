@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seasonvault import feeds
 from seasonvault.operators.columns import ensure_partition_column
@@ -25,7 +26,7 @@ from seasonvault.operators.gates import (
 )
 from seasonvault.schema import find_column
 from seasonvault.sources.landing import season_list
-from seasonvault.sources.layers import in_column_order, scan_partitions, sink_bronze
+from seasonvault.sources.layers import in_column_order, layer_schema, scan_partitions, sink_bronze
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,7 @@ class LandingResult:
     path: str
     verdicts: dict[int, SeasonVerdict]
     columns: tuple[str, ...]
+    schema: StructType | None = None
 
     @property
     def written(self) -> list[int]:
@@ -51,7 +53,8 @@ class LandingResult:
         """The written season partitions read back, in the landed column order."""
         if not self.written:
             raise GateFailure(self.dataset, "min_rows", f"{self.dataset}: no season was written")
-        return in_column_order(scan_partitions(spark, self.path, self.written), self.columns)
+        back = scan_partitions(spark, self.path, self.written, schema=self.schema)
+        return in_column_order(back, self.columns)
 
 
 def ingest_bronze(
@@ -98,4 +101,6 @@ def ingest_bronze(
         sink_bronze(rows, bronze_path, partition_by=partition_by)
     for season in passing:
         log.info("landed %s season=%s rows=%s in %s", dataset, season, verdicts[season].rows, bronze_path)
-    return LandingResult(dataset, bronze_path, verdicts, tuple(typed.columns))
+    return LandingResult(
+        dataset, bronze_path, verdicts, tuple(typed.columns), layer_schema(typed.schema, partition_by)
+    )

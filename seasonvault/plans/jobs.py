@@ -19,6 +19,7 @@ same input converges to the result of one clean run.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -44,7 +45,14 @@ from seasonvault.plans.datasets import PBP, ROSTERS, SCHEDULES, DatasetSpec
 from seasonvault.plans.ingest import LandingResult, ingest_bronze
 from seasonvault.schema import find_column
 from seasonvault.sources.landing import landed_path, read_landed, scan_source_seasons, season_list
-from seasonvault.sources.layers import Lake, in_column_order, scan_partitions, sink_bronze, sink_silver
+from seasonvault.sources.layers import (
+    Lake,
+    in_column_order,
+    layer_schema,
+    scan_partitions,
+    sink_bronze,
+    sink_silver,
+)
 from seasonvault.sources.workspace import fresh_lake
 
 
@@ -160,7 +168,8 @@ class SeasonsRun:
         path = self.lake.silver(self.dataset)
         if not self.written:
             return spark.createDataFrame([], schema=self.schema)
-        return in_column_order(scan_partitions(spark, path, self.written), self.columns)
+        back = scan_partitions(spark, path, self.written, schema=layer_schema(self.schema))
+        return in_column_order(back, self.columns)
 
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per requested season: rows landed, rows cleaned, status, failed gate."""
@@ -293,11 +302,14 @@ def refresh_season(
 ) -> DataFrame:
     """Run ``bronze_to_silver`` for every feed; a failing feed does not stop the others.
 
-    Returns one row per feed: rows landed for the season, rows cleaned (null if
-    the feed failed), status ``ok`` or ``failed`` and the first failed gate.
+    The feeds are independent, so they run concurrently as separate Spark jobs
+    that share the cluster. Returns one row per feed: rows landed for the season,
+    rows cleaned (null if the feed failed), status ``ok`` or ``failed`` and the
+    first failed gate.
     """
-    rows = []
-    for spec in specs:
+    specs = list(specs)
+
+    def run(spec: DatasetSpec) -> tuple:
         raw_rows = None
         try:
             landed = ingest_season(spark, spec, landing_dir, season, lake, strict=False)
@@ -308,13 +320,16 @@ def refresh_season(
                 spark, spec, lake, season, strict=True, loaded_at=loaded_at,
                 column_order=spec.cleaned_columns(list(landed.columns)),
             )
-            rows.append((spec.name, season, raw_rows, cleaned.verdicts[season].rows, "ok", None))
+            return (spec.name, season, raw_rows, cleaned.verdicts[season].rows, "ok", None)
         except GateFailure as failure:
             if raw_rows is None:
                 raw_rows = scan_source_seasons(
                     spark, landed_path(landing_dir, spec.name), season
                 ).count()
-            rows.append((spec.name, season, raw_rows, None, "failed", failure.gate))
+            return (spec.name, season, raw_rows, None, "failed", failure.gate)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        rows = list(pool.map(run, specs))
     return spark.createDataFrame(rows, _REPORT_SCHEMA)
 
 

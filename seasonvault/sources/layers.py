@@ -18,6 +18,7 @@ from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from seasonvault.functions.audit import LOADED_AT, stamp_loaded_at
 from seasonvault.sources.landing import season_list
@@ -129,14 +130,19 @@ def scan_partitions(
     seasons: Iterable[int],
     *,
     merge_schema: bool = False,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Read several season partitions of a layer table, keeping the season column.
 
     Only the named partition folders are listed, so their schema is taken from
     their own files even when other seasons were written with other columns.
+    A writer that knows what it wrote passes ``schema`` (season included) and
+    spares the footer reads.
     """
     paths = [partition_path(table_path, s) for s in season_list(seasons)]
     reader = spark.read.option("basePath", table_path)
+    if schema is not None:
+        reader = reader.schema(schema)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
     try:
@@ -157,6 +163,14 @@ def read_table(spark: SparkSession, table_path: str, *, merge_schema: bool = Fal
     return reader.parquet(table_path)
 
 
+def layer_schema(schema: StructType, partition_by: Sequence[str] = ("season",)) -> StructType:
+    """The schema a layer read gives back for rows written with ``schema``: data
+    columns in order, then the partition columns."""
+    parts = [f for f in schema.fields if f.name in partition_by]
+    data = [f for f in schema.fields if f.name not in partition_by]
+    return StructType(data + parts)
+
+
 def in_column_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``df`` with ``columns`` first, in that order, then any others.
 
