@@ -15,7 +15,8 @@ restarts from its saved progress without losing or repeating a row.
   and int play. The first copy of a key to arrive is written; later copies,
   however late, are dropped. The state grows with the number of distinct plays;
   at scale run it on the RocksDB state store provider
-  (``spark.sql.streaming.stateStore.providerClass``).
+  (``spark.sql.streaming.stateStore.providerClass``), or bound it with
+  ``forget_after`` where repeats are known to stop arriving.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from seasonvault import feeds
 from seasonvault.functions.audit import LOADED_AT, stamp_loaded_at
 from seasonvault.functions.strings import normalize_upper
 from seasonvault.operators.columns import cast_if_present, filter_null_keys
+from seasonvault.schema import fresh_name
 from seasonvault.sources.landing import landed_path
 from seasonvault.sources.layers import Lake, in_column_order, read_table
 from seasonvault.sources.workspace import fresh_lake
@@ -131,18 +133,34 @@ def land_play_stream(
     return PlayStreamLanding(landed, rejected, raw_path, rejected_path)
 
 
-def cleaned_play_rows(arriving: DataFrame) -> DataFrame:
+def cleaned_play_rows(arriving: DataFrame, *, forget_after: str | None = None) -> DataFrame:
     """The streaming form of play cleaning, without null-rate gates.
 
     Drops rows missing a key, truncates play_id and season to int before the
     deduplication on (season, game_id, play_id), types the counters and
     upper-cases the team codes, padding kept.
+
+    By default every key is remembered for ever, so a repeat is dropped however
+    late it comes. ``forget_after`` (an interval such as ``"180 days"``) bounds
+    the state instead: a key is forgotten once deliveries that much newer have
+    arrived, so a repeat delivered later than that would be written again.
     """
     rows = filter_null_keys(arriving, feeds.PBP_KEYS)
     rows = rows.withColumns(
         {"play_id": F.col("play_id").cast("int"), feeds.SEASON: F.col(feeds.SEASON).cast("int")}
     )
-    rows = rows.dropDuplicates([feeds.SEASON, *feeds.PBP_KEYS])
+    keys = [feeds.SEASON, *feeds.PBP_KEYS]
+    if forget_after:
+        # Watermarks need a zoned timestamp; the delivery time is stored without a zone.
+        event_time = fresh_name(rows, "_delivered_event_time")
+        rows = (
+            rows.withColumn(event_time, F.col(feeds.DELIVERED_AT).cast("timestamp"))
+            .withWatermark(event_time, forget_after)
+            .dropDuplicatesWithinWatermark(keys)
+            .drop(event_time)
+        )
+    else:
+        rows = rows.dropDuplicates(keys)
     rows = cast_if_present(rows, feeds.PBP_COUNTERS)
     return normalize_upper(rows, feeds.PBP_TEAM_CODES)
 
@@ -153,10 +171,14 @@ def clean_play_stream(
     checkpoint: str,
     *,
     trigger: Mapping[str, object] = AVAILABLE_NOW,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
-    """Continuously write cleaned plays, one row per key ever, stamped when written."""
+    """Continuously write cleaned plays, one row per key, stamped when written.
+
+    ``forget_after`` bounds the deduplication state (see ``cleaned_play_rows``).
+    """
     return (
-        stamp_loaded_at(cleaned_play_rows(arriving))
+        stamp_loaded_at(cleaned_play_rows(arriving, forget_after=forget_after))
         .writeStream.format("parquet")
         .option("compression", "snappy")
         .option("checkpointLocation", checkpoint)

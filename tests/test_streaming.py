@@ -86,3 +86,19 @@ def test_cleaning_stream_never_repeats_a_key_after_restart(spark, arrivals, lake
         ).awaitTermination()
     cleaned = read_table(spark, lake.silver("pbp"))
     assert cleaned.groupBy("season", "game_id", "play_id").count().where("count > 1").count() == 0
+
+
+def test_cleaning_stream_with_bounded_state(spark, arrivals, lake, small_landing):
+    folder, parts, _ = arrivals
+    _arrive(folder, parts, 4)
+    schema = spark.read.parquet(str(folder)).schema
+    clean_play_stream(
+        arriving_files(spark, str(folder), schema=schema),
+        lake.silver("pbp"), lake.checkpoints("bounded"), forget_after="3650 days",
+    ).awaitTermination()
+    cleaned = read_table(spark, lake.silver("pbp"))
+    assert cleaned.groupBy("season", "game_id", "play_id").count().where("count > 1").count() == 0
+    distinct_keys = duck(small_landing).execute(
+        """SELECT count(*) FROM (SELECT DISTINCT season, game_id, CAST(trunc(play_id) AS INTEGER)
+           FROM pbp WHERE game_id IS NOT NULL AND play_id IS NOT NULL)""").fetchone()[0]
+    assert cleaned.count() == distinct_keys
