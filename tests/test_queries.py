@@ -8,7 +8,7 @@ from helpers import assert_same_rows, sql_rows
 from seasonvault.operators.gates import GateFailure
 from seasonvault.functions import audit, scores, strings
 from seasonvault.operators import columns, dedup
-from seasonvault.plans import audits, datasets, jobs, links
+from seasonvault.plans import audits, datasets, jobs, links, profiles
 from seasonvault.sources import round_trips
 from seasonvault.streaming import plays
 
@@ -42,6 +42,7 @@ EXACT = [
     (dedup.rosters_most_complete, dedup.ROSTERS_MOST_COMPLETE_SQL),
     (links.pbp_player_links, links.PBP_PLAYER_LINKS_SQL),
     (links.pbp_game_links, links.PBP_GAME_LINKS_SQL),
+    (profiles.pbp_repeat_profile, profiles.PBP_REPEAT_PROFILE_SQL),
 ]
 
 
