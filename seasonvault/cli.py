@@ -1,6 +1,6 @@
 """Command-line entry point for the layer jobs, for ``spark-submit``.
 
-    spark-submit -m seasonvault.cli run --dataset pbp --season 2024 \\
+    spark-submit --py-files seasonvault.zip seasonvault/cli.py run --dataset pbp --season 2024 \\
         --landing s3a://bucket/landing --lake s3a://bucket/lake
     python -m seasonvault.cli backfill --dataset rosters --seasons 2001-2026 --landing ... --lake ...
     python -m seasonvault.cli refresh --season 2024 --landing ... --lake ...
