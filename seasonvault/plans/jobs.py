@@ -46,12 +46,14 @@ from seasonvault.plans.ingest import LandingResult, ingest_bronze
 from seasonvault.schema import find_column
 from seasonvault.sources.landing import landed_path, read_landed, scan_source_seasons, season_list
 from seasonvault.sources.layers import (
+    ROWS_PER_FILE,
     Lake,
     in_column_order,
     layer_schema,
     scan_partitions,
     sink_bronze,
     sink_silver,
+    sized_for_write,
 )
 from seasonvault.sources.workspace import fresh_lake
 
@@ -202,6 +204,7 @@ def land_and_clean(
     strict: bool = False,
     loaded_at: datetime | None = None,
     min_rows: int = 1,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> SeasonsRun:
     """Land and clean ``seasons`` of ``source`` with every gate judged before any write.
 
@@ -211,7 +214,8 @@ def land_and_clean(
     fail, or have no rows, write nothing and keep their old partitions in both
     layers; with ``strict`` the first failure raises instead. The cleaned rows
     are computed once from the typed source rows (exactly what the raw layer
-    receives) and persisted across the gate aggregate and both writes.
+    receives) and persisted across the gate aggregate and both writes;
+    ``rows_per_file`` sizes the cleaned files.
     """
     wanted = season_list(seasons)
     if find_column(source, feeds.SEASON) is None and len(wanted) != 1:
@@ -249,7 +253,11 @@ def land_and_clean(
         if passing:
             season_in = F.col(feeds.SEASON).isin(passing)
             sink_bronze(kept.where(season_in), lake.bronze(spec.name))
-            sink_silver(cleaned.where(season_in), lake.silver(spec.name), loaded_at=loaded_at)
+            count = sum(cleaning[s].rows for s in passing)
+            sink_silver(
+                sized_for_write(cleaned.where(season_in), count, rows_per_file),
+                lake.silver(spec.name), loaded_at=loaded_at,
+            )
     finally:
         cleaned.unpersist()
     return SeasonsRun(spec.name, lake, landing, cleaning, columns + (LOADED_AT,), schema)

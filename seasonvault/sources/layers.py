@@ -171,6 +171,21 @@ def layer_schema(schema: StructType, partition_by: Sequence[str] = ("season",))
     return StructType(data + parts)
 
 
+# Rows per cleaned-layer file: about 100 MB of Parquet for a play row.
+ROWS_PER_FILE = 1_000_000
+
+
+def sized_for_write(df: DataFrame, rows: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """``df`` merged into about ``rows / rows_per_file`` write tasks, without a shuffle.
+
+    The row count comes from a gate aggregate that already ran, so sizing costs
+    nothing. A persisted plan keeps the shuffle's partition count, which on a
+    cluster would scatter a small season over hundreds of tiny files; merging
+    partitions (never splitting them) gives each write task a full file's worth.
+    """
+    return df.coalesce(max(1, -(-int(rows) // int(rows_per_file))))
+
+
 def in_column_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``df`` with ``columns`` first, in that order, then any others.
 
