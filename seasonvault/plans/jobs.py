@@ -241,7 +241,7 @@ def land_and_clean(
 
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        present = [c for c, _ in spec.null_rate_rules if c in cleaned.columns]
+        present = [c for c, _ in spec.null_rate_rules if find_column(cleaned, c) is not None]
         cleaning = cleaned_verdicts(
             cleaned_metrics(cleaned, present).collect(),
             spec.name, spec.null_rate_rules, present, landable,
