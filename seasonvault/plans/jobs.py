@@ -255,7 +255,7 @@ def land_and_clean(
             sink_bronze(kept.where(season_in), lake.bronze(spec.name))
             count = sum(cleaning[s].rows for s in passing)
             sink_silver(
-                sized_for_write(cleaned.where(season_in), count, rows_per_file),
+                sized_for_write(cleaned.where(season_in), count, rows_per_file, len(passing)),
                 lake.silver(spec.name), loaded_at=loaded_at,
             )
     finally:

@@ -175,14 +175,25 @@ def layer_schema(schema: StructType, partition_by: Sequence[str] = ("season",))
 ROWS_PER_FILE = 1_000_000
 
 
-def sized_for_write(df: DataFrame, rows: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """``df`` merged into about ``rows / rows_per_file`` write tasks, without a shuffle.
+def sized_for_write(
+    df: DataFrame,
+    rows: int,
+    rows_per_file: int = ROWS_PER_FILE,
+    seasons: int = 1,
+    partition_by: Sequence[str] = ("season",),
+) -> DataFrame:
+    """``df`` arranged so its partitioned write makes files of about ``rows_per_file`` rows.
 
     The row count comes from a gate aggregate that already ran, so sizing costs
     nothing. A persisted plan keeps the shuffle's partition count, which on a
-    cluster would scatter a small season over hundreds of tiny files; merging
-    partitions (never splitting them) gives each write task a full file's worth.
+    cluster would scatter a small season over hundreds of tiny files. When the
+    rows of several seasons fit one file per season, they are hash-partitioned
+    by season (a shuffle bounded by ``rows_per_file`` rows per season), so each
+    season is written once, in parallel. Otherwise partitions are merged,
+    without a shuffle, into ``rows / rows_per_file`` write tasks.
     """
+    if seasons > 1 and partition_by and rows <= rows_per_file * seasons:
+        return df.repartition(seasons, *partition_by)
     return df.coalesce(max(1, -(-int(rows) // int(rows_per_file))))
 
 
