@@ -73,6 +73,27 @@ def test_cleaning_stream_keeps_one_row_per_key_across_batches(spark, arrivals, l
     assert dict(cleaned.dtypes)["play_id"] == "int" and dict(cleaned.dtypes)["week"] == "int"
     assert cleaned.where("posteam <> upper(posteam)").count() == 0
 
+    # Every written row is one whole input row with the cleaning applied, never a mix.
+    candidates = duck(small_landing).execute(CLEANED_CANDIDATES_SQL)
+    names = [d[0] for d in candidates.description]
+    allowed = {tuple(map(_value, row)) for row in candidates.fetchall()}
+    written = {tuple(map(_value, row)) for row in cleaned.select(*names).collect()}
+    assert written <= allowed
+
+
+CLEANED_CANDIDATES_SQL = """
+SELECT * REPLACE (CAST(trunc(play_id) AS INTEGER) AS play_id, CAST(season AS INTEGER) AS season,
+                  CAST(trunc(week) AS INTEGER) AS week, CAST(trunc(qtr) AS INTEGER) AS qtr,
+                  CAST(trunc(down) AS INTEGER) AS down, CAST(trunc(ydstogo) AS INTEGER) AS ydstogo,
+                  CAST(trunc(yardline_100) AS INTEGER) AS yardline_100,
+                  upper(posteam) AS posteam, upper(defteam) AS defteam)
+FROM pbp WHERE game_id IS NOT NULL AND play_id IS NOT NULL
+"""
+
+
+def _value(v):
+    return "nan" if isinstance(v, float) and v != v else v
+
 
 def test_cleaning_stream_never_repeats_a_key_after_restart(spark, arrivals, lake):
     folder, parts, _ = arrivals
