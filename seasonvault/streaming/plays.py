@@ -62,17 +62,22 @@ def arriving_files(
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    folder, name = _stream_folder(path, existing.inputFiles())
+    sample = existing.select(F.input_file_name().alias("file")).limit(1).collect()
+    folder, name = _stream_folder(path, sample[0]["file"] if sample else None)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     return reader.load(folder)
 
 
-def _stream_folder(path: str, files: list[str]) -> tuple[str, str | None]:
-    """The folder to stream from, and a file-name filter when ``path`` is one file."""
+def _stream_folder(path: str, some_file: str | None) -> tuple[str, str | None]:
+    """The folder to stream from, and a file-name filter when ``path`` is one file.
+
+    ``some_file`` is the file behind one row of the table: the path itself when
+    the table is a single file, a file inside it when the table is a folder.
+    """
     stripped = path.rstrip("/")
     name = stripped.rsplit("/", 1)[-1]
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+    if some_file is not None and some_file.rstrip("/").endswith("/" + name):
         return stripped.rsplit("/", 1)[0] or "/", name
     return stripped, None
 

@@ -123,3 +123,11 @@ def test_cleaning_stream_with_bounded_state(spark, arrivals, lake, small_landing
         """SELECT count(*) FROM (SELECT DISTINCT season, game_id, CAST(trunc(play_id) AS INTEGER)
            FROM pbp WHERE game_id IS NOT NULL AND play_id IS NOT NULL)""").fetchone()[0]
     assert cleaned.count() == distinct_keys
+
+
+def test_stream_folder_for_file_and_folder_tables():
+    from seasonvault.streaming.plays import _stream_folder
+
+    assert _stream_folder("/l/pbp.parquet", "file:///l/pbp.parquet") == ("/l", "pbp.parquet")
+    assert _stream_folder("/l/pbp.parquet/", "file:///l/pbp.parquet/part-0.parquet") == ("/l/pbp.parquet", None)
+    assert _stream_folder("/l/arrivals", None) == ("/l/arrivals", None)
