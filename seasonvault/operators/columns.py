@@ -1,8 +1,8 @@
 """Projections and filters: the season column, key filters, integer casts, key rename.
 
-Integer casts follow the session's ANSI rules (on by default): a fractional value
-truncates toward zero, while NaN, infinity, out-of-range values and non-numeric
-strings raise instead of turning into null.
+Integer casts are strict whatever the session's ANSI setting: a fractional value
+truncates toward zero and null stays null, while NaN, infinity, out-of-range
+values and non-numeric strings fail the query instead of turning into null.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvault import feeds
@@ -26,6 +26,16 @@ class MissingColumnsError(ValueError):
         super().__init__(f"{what}: missing required columns: {self.missing}")
 
 
+def strict_cast(name: str, to: str = "int") -> Column:
+    """Column ``name`` cast to ``to``; a non-null value that does not fit fails the query."""
+    value = F.col(name)
+    cast = value.try_cast(to)
+    failure = F.raise_error(
+        F.concat(F.lit(f"cannot cast {name} value "), value.cast("string"), F.lit(f" to {to}"))
+    )
+    return F.when(value.isNotNull() & cast.isNull(), failure.cast(to)).otherwise(cast)
+
+
 def ensure_partition_column(df: DataFrame, season: int, column: str = feeds.SEASON) -> DataFrame:
     """Make sure ``column`` exists as an int.
 
@@ -37,10 +47,7 @@ def ensure_partition_column(df: DataFrame, season: int, column: str = feeds.SEAS
     if stored is None:
         return df.withColumn(column, F.lit(int(season)).cast("int"))
     return df.select(
-        *[
-            F.col(c).cast("int").alias(column) if c == stored else F.col(c)
-            for c in df.columns
-        ]
+        *[strict_cast(c).alias(column) if c == stored else F.col(c) for c in df.columns]
     )
 
 
@@ -59,13 +66,13 @@ def cast_required(df: DataFrame, columns: Iterable[str], to: str = "int") -> Dat
     if missing:
         raise MissingColumnsError("cast", missing)
     names = present_columns(df, columns)
-    return df.withColumns({c: F.col(c).cast(to) for c in names})
+    return df.withColumns({c: strict_cast(c, to) for c in names})
 
 
 def cast_if_present(df: DataFrame, columns: Iterable[str], to: str = "int") -> DataFrame:
     """Cast the optional columns the table has; absent ones are skipped, never created."""
     names = present_columns(df, columns)
-    return df.withColumns({c: F.col(c).cast(to) for c in names}) if names else df
+    return df.withColumns({c: strict_cast(c, to) for c in names}) if names else df
 
 
 def rename_key(

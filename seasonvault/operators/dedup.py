@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from seasonvault import feeds
 from seasonvault.functions.scores import completeness
-from seasonvault.operators.columns import filter_null_keys, rename_key
+from seasonvault.operators.columns import filter_null_keys, rename_key, strict_cast
 from seasonvault.schema import fresh_name
 from seasonvault.sources.landing import read_landed
 
@@ -107,9 +107,9 @@ def dedup_by_cast_key(
     """
     leading, ordered = _latest_first(df, prefer_latest)
     order = survivor_order(df, leading, exclude=[*keys, *ordered])
-    groups = [_quoted(k).cast(casts[k]) if k in casts else _quoted(k) for k in keys]
+    groups = [strict_cast(k, casts[k]) if k in casts else _quoted(k) for k in keys]
     kept = keep_first(df, groups, order)
-    return kept.withColumns({k: _quoted(k).cast(t) for k, t in casts.items()})
+    return kept.withColumns({k: strict_cast(k, t) for k, t in casts.items()})
 
 
 def dedup_most_complete(

@@ -100,6 +100,7 @@ def clean_season(
     strict: bool = True,
     loaded_at: datetime | None = None,
     column_order: Iterable[str] | None = None,
+    raw_schema: StructType | None = None,
 ) -> CleanResult:
     """Clean raw partitions of one feed into the cleaned layer, gated."""
     return clean_silver(
@@ -113,6 +114,7 @@ def clean_season(
         strict=strict,
         loaded_at=loaded_at,
         column_order=list(column_order) if column_order is not None else None,
+        raw_schema=raw_schema,
     )
 
 
@@ -134,6 +136,7 @@ def bronze_to_silver(
     return clean_season(
         spark, spec, lake, season,
         strict=True, loaded_at=loaded_at, column_order=spec.cleaned_columns(list(landed.columns)),
+        raw_schema=landed.schema,
     )
 
 
@@ -326,7 +329,7 @@ def refresh_season(
             verdict.raise_if_failed()
             cleaned = clean_season(
                 spark, spec, lake, season, strict=True, loaded_at=loaded_at,
-                column_order=spec.cleaned_columns(list(landed.columns)),
+                column_order=spec.cleaned_columns(list(landed.columns)), raw_schema=landed.schema,
             )
             return (spec.name, season, raw_rows, cleaned.verdicts[season].rows, "ok", None)
         except GateFailure as failure:

@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 from seasonvault import feeds
 from seasonvault.functions.audit import LOADED_AT, stamp_loaded_at
 from seasonvault.functions.strings import normalize_upper
-from seasonvault.operators.columns import cast_if_present, filter_null_keys
+from seasonvault.operators.columns import cast_if_present, filter_null_keys, strict_cast
 from seasonvault.schema import fresh_name
 from seasonvault.sources.landing import landed_path
 from seasonvault.sources.layers import Lake, in_column_order, read_table
@@ -113,7 +113,7 @@ def land_play_stream(
 
     Rows keep every column, with season cast to int; there is no deduplication.
     """
-    typed = arriving.withColumn(feeds.SEASON, F.col(feeds.SEASON).cast("int"))
+    typed = arriving.withColumn(feeds.SEASON, strict_cast(feeds.SEASON))
     has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
     landed = (
@@ -151,9 +151,7 @@ def cleaned_play_rows(arriving: DataFrame, *, forget_after: str | None = None) -
     arrived, so a repeat delivered later than that would be written again.
     """
     rows = filter_null_keys(arriving, feeds.PBP_KEYS)
-    rows = rows.withColumns(
-        {"play_id": F.col("play_id").cast("int"), feeds.SEASON: F.col(feeds.SEASON).cast("int")}
-    )
+    rows = rows.withColumns({"play_id": strict_cast("play_id"), feeds.SEASON: strict_cast(feeds.SEASON)})
     keys = [feeds.SEASON, *feeds.PBP_KEYS]
     if forget_after:
         # Watermarks need a zoned timestamp; the delivery time is stored without a zone.

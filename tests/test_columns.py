@@ -70,3 +70,16 @@ def test_rename_key_refuses_missing_or_taken(spark):
         rename_key(df.drop("gsis_id"))
     with pytest.raises(ValueError):
         rename_key(df.withColumn("player_id", F.lit("y")))
+
+
+@pytest.mark.parametrize("value, dtype", [("NA", "string"), (float("nan"), "double"), (3e10, "double")])
+def test_casts_stay_strict_without_ansi_mode(spark, value, dtype):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([(value,), (None,)], f"a {dtype}")
+        with pytest.raises(PySparkException):
+            cast_required(df, ["a"]).collect()
+        fine = spark.createDataFrame([(1.9,), (None,)], "a double")
+        assert [r.a for r in cast_required(fine, ["a"]).collect()] == [1, None]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
