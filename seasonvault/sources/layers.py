@@ -18,6 +18,7 @@ from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonvault.functions.audit import LOADED_AT, stamp_loaded_at
@@ -186,15 +187,25 @@ def sized_for_write(
 
     The row count comes from a gate aggregate that already ran, so sizing costs
     nothing. A persisted plan keeps the shuffle's partition count, which on a
-    cluster would scatter a small season over hundreds of tiny files. When the
-    rows of several seasons fit one file per season, they are hash-partitioned
-    by season (a shuffle bounded by ``rows_per_file`` rows per season), so each
-    season is written once, in parallel. Otherwise partitions are merged,
-    without a shuffle, into ``rows / rows_per_file`` write tasks.
+    cluster would scatter a small season over hundreds of tiny files.
+
+    * One season: partitions are merged, without a shuffle, into
+      ``rows / rows_per_file`` write tasks.
+    * Several seasons that fit one file each: hash-partitioned by season (a
+      shuffle bounded by ``rows_per_file`` rows per season), so each season is
+      written once, in parallel.
+    * Several large seasons: range-partitioned by season and a row hash into
+      ``rows / rows_per_file`` tasks, so each task writes about one file of one
+      season instead of a small file of every season. The rows are already
+      deduplicated here, one per key, so this shuffle meets no hot key.
     """
-    if seasons > 1 and partition_by and rows <= rows_per_file * seasons:
-        return df.repartition(seasons, *partition_by)
-    return df.coalesce(max(1, -(-int(rows) // int(rows_per_file))))
+    tasks = max(1, -(-int(rows) // int(rows_per_file)))
+    if seasons > 1 and partition_by:
+        if rows <= rows_per_file * seasons:
+            return df.repartition(seasons, *partition_by)
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        return df.repartitionByRange(tasks, *[F.col(c) for c in partition_by], spread)
+    return df.coalesce(tasks)
 
 
 def in_column_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
