@@ -40,6 +40,13 @@ from seasonvault.operators.gates import (
     landing_metrics,
     landing_verdicts,
 )
+from seasonvault.plans.audits import (
+    GATE_MIN_ROWS_SQL,
+    GATE_NON_EMPTY_SQL,
+    GATE_NON_NULL_KEYS_SQL,
+    GATE_NULL_RATE_SQL,
+    GATE_REQUIRED_COLUMNS_SQL,
+)
 from seasonvault.plans.clean import CleanResult, clean_silver
 from seasonvault.plans.datasets import PBP, ROSTERS, SCHEDULES, DatasetSpec
 from seasonvault.plans.ingest import LandingResult, ingest_bronze
@@ -506,3 +513,38 @@ SELECT * REPLACE (CAST(season AS INTEGER) AS season) FROM rosters WHERE season =
 INGEST_PBP_RESEND_SQL = """
 SELECT *, CAST(2024 AS INTEGER) AS season FROM pbp_resend
 """
+
+# Reference SQL (DuckDB) for season_refresh_all_datasets at its default season:
+# the gate reports for 2024 decide each feed's first failed gate, in pipeline order.
+SEASON_REFRESH_2024_SQL = f"""
+WITH required AS (
+  SELECT dataset, bool_and(passed) AS ok FROM ({GATE_REQUIRED_COLUMNS_SQL}) GROUP BY dataset),
+keys AS (
+  SELECT dataset, bool_and(passed) AS ok FROM ({GATE_NON_NULL_KEYS_SQL})
+  WHERE season = 2024 GROUP BY dataset),
+landed AS (
+  SELECT dataset, rows, passed AS ok FROM ({GATE_MIN_ROWS_SQL})
+  WHERE season = 2024 AND dataset IN ('schedules', 'pbp', 'rosters')),
+kept AS (
+  SELECT dataset, clean_rows, passed AS ok FROM ({GATE_NON_EMPTY_SQL}) WHERE season = 2024),
+rates AS (
+  SELECT dataset, bool_and(passed) AS ok FROM ({GATE_NULL_RATE_SQL})
+  WHERE season = 2024 GROUP BY dataset),
+judged AS (
+  SELECT l.dataset, l.rows,
+         CASE WHEN NOT coalesce(r.ok, TRUE) THEN 'required_columns'
+              WHEN NOT coalesce(k.ok, TRUE) THEN 'non_null_keys'
+              WHEN NOT l.ok THEN 'min_rows'
+              WHEN NOT c.ok THEN 'non_empty'
+              WHEN NOT coalesce(n.ok, TRUE) THEN 'null_rate' END AS failed_gate,
+         c.clean_rows
+  FROM landed l
+  LEFT JOIN required r ON r.dataset = l.dataset
+  LEFT JOIN keys k ON k.dataset = l.dataset
+  LEFT JOIN kept c ON c.dataset = l.dataset
+  LEFT JOIN rates n ON n.dataset = l.dataset)
+SELECT dataset, CAST(2024 AS INTEGER) AS season, CAST(rows AS BIGINT) AS raw_rows,
+       CAST(CASE WHEN failed_gate IS NULL THEN clean_rows END AS BIGINT) AS clean_rows,
+       CASE WHEN failed_gate IS NULL THEN 'ok' ELSE 'failed' END AS status, failed_gate
+FROM judged
+"""

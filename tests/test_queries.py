@@ -146,6 +146,10 @@ def test_backfill_rows(spark, landing, query, sql, failing):
     assert_same_rows(df, landing, f"SELECT * FROM ({sql}) WHERE season IN ({listed})", drop=("silver_loaded_at",))
 
 
+def test_refresh_matches_reference_sql(spark, landing):
+    assert_same_rows(jobs.season_refresh_all_datasets(spark, landing, 2024), landing, jobs.SEASON_REFRESH_2024_SQL)
+
+
 def test_refresh_report(spark, landing):
     report = {r.dataset: r for r in jobs.season_refresh_all_datasets(spark, landing, 2024).collect()}
     assert set(report) == {"schedules", "pbp", "rosters"}
