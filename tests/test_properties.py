@@ -7,6 +7,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from seasonvault.operators.dedup import dedup_by_cast_key, dedup_most_complete
+from seasonvault.operators.gates import (
+    cleaned_metrics,
+    cleaned_verdicts,
+    landing_metrics,
+    landing_verdicts,
+)
 
 ROSTER = "player_id string, season int, team string, college string, weight double, n int"
 
@@ -83,3 +89,49 @@ def test_cast_key_keeps_latest_delivery_per_truncated_play(spark, rows):
         group = groups[(kept.game_id, kept.play_id)]
         assert kept.delivered_at == max(r[3] for r in group)
         assert any(r[2] == kept.epa and r[3] == kept.delivered_at for r in group)
+
+
+gate_rows = st.lists(
+    st.tuples(
+        st.sampled_from([2023, 2024, 2025]),
+        st.sampled_from([None, "g1", "g2"]),
+        st.sampled_from([None, 1.0, 2.5]),
+        st.sampled_from([None, "KC", ""]),
+    ),
+    max_size=60,
+)
+
+
+def _expected_landing(rows, season, min_rows):
+    mine = [r for r in rows if r[0] == season]
+    if any(r[1] is None for r in mine):
+        return "non_null_keys"
+    if any(r[2] is None for r in mine):
+        return "non_null_keys"
+    if len(mine) < min_rows:
+        return "min_rows"
+    return None
+
+
+def _expected_cleaning(rows, season, limit):
+    mine = [r for r in rows if r[0] == season]
+    if not mine:
+        return "non_empty"
+    if sum(r[3] is None for r in mine) / len(mine) > limit:
+        return "null_rate"
+    return None
+
+
+@SETTINGS
+@given(rows=gate_rows, min_rows=st.integers(0, 8))
+def test_gate_verdicts_match_a_plain_count(spark, rows, min_rows):
+    df = spark.createDataFrame(rows, "season int, game_id string, play_id double, team string")
+    seasons = [2023, 2024, 2025, 2026]
+    landing = landing_verdicts(landing_metrics(df, ["game_id", "play_id"]).collect(), "t",
+                               ["game_id", "play_id"], seasons, min_rows)
+    cleaning = cleaned_verdicts(cleaned_metrics(df, ["team"]).collect(), "t", [("team", 0.25)],
+                                ["team"], seasons)
+    for season in seasons:
+        assert landing[season].failed_gate == _expected_landing(rows, season, min_rows)
+        assert landing[season].rows == sum(r[0] == season for r in rows)
+        assert cleaning[season].failed_gate == _expected_cleaning(rows, season, 0.25)
