@@ -10,6 +10,8 @@ restarts from its saved progress without losing or repeating a row.
   season; rows missing a key go to a rejected-rows folder instead. The two
   outputs are two queries over the same source, each with its own checkpoint,
   so each is exactly-once on its own.
+* ``raw_layer_stream``: the raw layer written by a landing stream, read back
+  as a stream of committed batches, to chain landing and cleaning.
 * ``clean_play_stream``: the cleaning of ``clean_pbp`` for every season at
   once, with the deduplication kept as streaming state keyed by season, game
   and int play. The first copy of a key to arrive is written; later copies,
@@ -82,6 +84,20 @@ def _stream_folder(path: str, some_file: str | None) -> tuple[str, str | None]:
     return stripped, None
 
 
+def raw_layer_stream(spark: SparkSession, raw_path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows that a landing stream commits to the raw layer.
+
+    Spark reads a file-sink folder through the sink's commit log, so only whole,
+    committed batches are seen, with ``season`` from the partition folders. This
+    chains landing and cleaning: each stream keeps its own checkpoint and
+    restarts on its own.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(raw_path).schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(raw_path)
+
+
 @dataclass(frozen=True)
 class PlayStreamLanding:
     """The two running queries of a landing stream and where they write."""

@@ -131,3 +131,26 @@ def test_stream_folder_for_file_and_folder_tables():
     assert _stream_folder("/l/pbp.parquet", "file:///l/pbp.parquet") == ("/l", "pbp.parquet")
     assert _stream_folder("/l/pbp.parquet/", "file:///l/pbp.parquet/part-0.parquet") == ("/l/pbp.parquet", None)
     assert _stream_folder("/l/arrivals", None) == ("/l/arrivals", None)
+
+
+def test_cleaning_stream_chained_on_the_raw_layer(spark, arrivals, lake, small_landing):
+    from seasonvault.streaming.plays import raw_layer_stream
+
+    folder, parts, _ = arrivals
+    _arrive(folder, parts, 2)
+    schema = spark.read.parquet(str(folder)).schema
+    for upto in (2, 4):
+        _arrive(folder, parts, upto)
+        land_play_stream(
+            arriving_files(spark, str(folder), schema=schema),
+            lake.bronze("pbp"), lake.bronze("rejected"), lake.checkpoints("land"),
+        ).await_termination()
+        clean_play_stream(
+            raw_layer_stream(spark, lake.bronze("pbp")), lake.silver("pbp"), lake.checkpoints("clean"),
+        ).awaitTermination()
+    cleaned = read_table(spark, lake.silver("pbp"))
+    assert cleaned.groupBy("season", "game_id", "play_id").count().where("count > 1").count() == 0
+    distinct_keys = duck(small_landing).execute(
+        """SELECT count(*) FROM (SELECT DISTINCT season, game_id, CAST(trunc(play_id) AS INTEGER)
+           FROM pbp WHERE game_id IS NOT NULL AND play_id IS NOT NULL)""").fetchone()[0]
+    assert cleaned.count() == distinct_keys
