@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvault import feeds
-from seasonvault.operators.columns import ensure_partition_column
+from seasonvault.operators.columns import strict_cast
 from seasonvault.operators.dedup import (
     PBP_SURVIVOR_ORDER_SQL,
     ROSTERS_SURVIVOR_ORDER_SQL,
@@ -116,7 +116,9 @@ def gate_null_rate_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     reports = []
     for spec in (SCHEDULES, PBP, ROSTERS):
         landed = read_landed(spark, landing_dir, spec.name)
-        typed = ensure_partition_column(landed, 0).where(F.col(feeds.SEASON).isNotNull())
+        typed = landed.withColumn(feeds.SEASON, strict_cast(feeds.SEASON)).where(
+            F.col(feeds.SEASON).isNotNull()
+        )
         cleaned = spec.clean(typed)
         present = [c for c, _ in spec.null_rate_rules if c in cleaned.columns]
         metrics = cleaned_metrics(cleaned, present)

@@ -10,11 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seasonvault import feeds
 from seasonvault.functions.audit import LOADED_AT
-from seasonvault.operators.columns import ensure_partition_column
+from seasonvault.operators.columns import ensure_partition_column, strict_cast
 from seasonvault.sources.landing import landed_path, read_landed, scan_source_seasons
 from seasonvault.sources.layers import (
     Lake,
@@ -28,9 +27,7 @@ from seasonvault.sources.workspace import fresh_lake
 
 
 def _typed(spark: SparkSession, landing_dir: str, dataset: str) -> DataFrame:
-    return read_landed(spark, landing_dir, dataset).withColumn(
-        feeds.SEASON, F.col(feeds.SEASON).cast("int")
-    )
+    return read_landed(spark, landing_dir, dataset).withColumn(feeds.SEASON, strict_cast(feeds.SEASON))
 
 
 def landed_pbp(spark: SparkSession, landing_dir: str) -> DataFrame:
