@@ -119,7 +119,7 @@ known AS (
   SELECT DISTINCT CAST(season AS INTEGER) AS season, gsis_id AS player_id
   FROM rosters WHERE gsis_id IS NOT NULL)
 SELECT r.season, r.role, CAST(sum(r.refs) AS BIGINT) AS player_refs, count(*) AS players,
-       count_if(k.player_id IS NULL) AS unmatched_players,
+       CAST(count_if(k.player_id IS NULL) AS BIGINT) AS unmatched_players,
        CAST(coalesce(sum(CASE WHEN k.player_id IS NULL THEN r.refs END), 0) AS BIGINT) AS unmatched_refs
 FROM refs r LEFT JOIN known k ON k.season = r.season AND k.player_id = r.player_id
 GROUP BY r.season, r.role
@@ -132,7 +132,7 @@ WITH games AS (
   GROUP BY ALL),
 scheduled AS (SELECT DISTINCT game_id FROM schedules WHERE game_id IS NOT NULL)
 SELECT g.season, CAST(sum(g.plays) AS BIGINT) AS plays, count(*) AS games,
-       count_if(s.game_id IS NULL) AS unmatched_games,
+       CAST(count_if(s.game_id IS NULL) AS BIGINT) AS unmatched_games,
        CAST(coalesce(sum(CASE WHEN s.game_id IS NULL THEN g.plays END), 0) AS BIGINT) AS unmatched_plays
 FROM games g LEFT JOIN scheduled s ON s.game_id = g.game_id
 GROUP BY g.season

@@ -62,7 +62,7 @@ WITH keyed AS (
   SELECT * FROM pbp WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND season IS NOT NULL),
 arrived AS (
   SELECT CAST(season AS INTEGER) AS season, count(*) AS rows,
-         count_if(play_id <> floor(play_id)) AS sub_entry_rows
+         CAST(count_if(play_id <> floor(play_id)) AS BIGINT) AS sub_entry_rows
   FROM keyed GROUP BY 1),
 versions AS (
   SELECT CAST(season AS INTEGER) AS season, game_id, CAST(trunc(play_id) AS INTEGER) AS play,
@@ -70,7 +70,7 @@ versions AS (
   FROM (SELECT DISTINCT * FROM keyed) GROUP BY 1, 2, 3),
 per_season AS (
   SELECT season, count(*) AS plays, CAST(sum(versions) AS BIGINT) AS distinct_rows,
-         count_if(versions > 1) AS multi_version_plays
+         CAST(count_if(versions > 1) AS BIGINT) AS multi_version_plays
   FROM versions GROUP BY season)
 SELECT a.season, a.rows, p.plays, p.distinct_rows, a.rows - p.distinct_rows AS exact_copies,
        a.sub_entry_rows, p.multi_version_plays

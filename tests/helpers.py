@@ -31,8 +31,28 @@ def sql_rows(landing_dir, sql):
     return columns, result.fetchall()
 
 
+# DuckDB's name for the type of each Spark column type the queries return.
+DUCK_TYPES = {
+    "string": "VARCHAR",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "boolean": "BOOLEAN",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+}
+
+
+def sql_types(landing_dir, sql):
+    return [(r[0], r[1]) for r in duck(landing_dir).execute(f"DESCRIBE ({sql})").fetchall()]
+
+
 def assert_same_rows(df, landing_dir, sql, drop=()):
-    """The DataFrame holds exactly the rows of ``sql``, as a bag, same column names."""
+    """The DataFrame holds exactly the rows of ``sql``, as a bag, same column names and types."""
+    want_types = [(n, t) for n, t in sql_types(landing_dir, sql) if n not in drop]
+    got_types = [(n, DUCK_TYPES.get(t, t)) for n, t in df.dtypes if n not in drop]
+    assert got_types == want_types
     columns = [c for c in df.columns if c not in drop]
     got = sorted(tuple(_canon(v) for v in row) for row in df.select(*columns).collect())
     sql_columns, rows = sql_rows(landing_dir, sql)
