@@ -263,9 +263,9 @@ def land_and_clean(
         if passing:
             season_in = F.col(feeds.SEASON).isin(passing)
             sink_bronze(kept.where(season_in), lake.bronze(spec.name))
-            count = sum(cleaning[s].rows for s in passing)
+            season_rows = {s: cleaning[s].rows for s in passing}
             sink_silver(
-                sized_for_write(cleaned.where(season_in), count, rows_per_file, len(passing)),
+                sized_for_write(cleaned.where(season_in), season_rows, rows_per_file),
                 lake.silver(spec.name), loaded_at=loaded_at,
             )
     finally:

@@ -12,7 +12,7 @@ cluster can reach.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -60,9 +60,11 @@ def write_layer(
     unpartitioned overwrite replaces the whole table. ``rebalance`` asks adaptive
     execution to spread each partition value over evenly sized tasks before the
     write, which keeps file counts and sizes sane when the rows arrive unclustered.
+    Without adaptive execution a rebalance would put each partition value in one
+    task, so it is then skipped.
     """
     cols = list(partition_by or ())
-    if rebalance and cols:
+    if rebalance and cols and _adaptive(df):
         df = df.hint("rebalance", *cols)
     writer = df.write.mode(mode).format("parquet").option("compression", "snappy")
     if cols:
@@ -71,6 +73,12 @@ def write_layer(
     return path
 
 
+def _adaptive(df: DataFrame) -> bool:
+    """Whether the session re-plans at run time, which is what splits a big
+    partition value over several tasks when rebalancing."""
+    return str(df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true")).lower() == "true"
+
+
 def sink_bronze(
     df: DataFrame,
     path: str,
@@ -178,31 +186,32 @@ ROWS_PER_FILE = 1_000_000
 
 def sized_for_write(
     df: DataFrame,
-    rows: int,
+    season_rows: Mapping[int, int],
     rows_per_file: int = ROWS_PER_FILE,
-    seasons: int = 1,
     partition_by: Sequence[str] = ("season",),
 ) -> DataFrame:
     """``df`` arranged so its partitioned write makes files of about ``rows_per_file`` rows.
 
-    The row count comes from a gate aggregate that already ran, so sizing costs
-    nothing. A persisted plan keeps the shuffle's partition count, which on a
-    cluster would scatter a small season over hundreds of tiny files.
+    ``season_rows`` holds the row count of each season written, as a gate
+    aggregate already measured it, so sizing costs nothing. A persisted plan
+    keeps the shuffle's partition count, which on a cluster would scatter a
+    small season over hundreds of tiny files.
 
     * One season: partitions are merged, without a shuffle, into
       ``rows / rows_per_file`` write tasks.
-    * Several seasons that fit one file each: hash-partitioned by season (a
-      shuffle bounded by ``rows_per_file`` rows per season), so each season is
-      written once, in parallel.
-    * Several large seasons: range-partitioned by season and a row hash into
+    * Several seasons that each fit one file: hash-partitioned by season, so
+      each season is written once, in parallel, by a task holding at most a
+      few files' worth of rows.
+    * Otherwise: range-partitioned by season and a row hash into
       ``rows / rows_per_file`` tasks, so each task writes about one file of one
       season instead of a small file of every season. The rows are already
       deduplicated here, one per key, so this shuffle meets no hot key.
     """
-    tasks = max(1, -(-int(rows) // int(rows_per_file)))
-    if seasons > 1 and partition_by:
-        if rows <= rows_per_file * seasons:
-            return df.repartition(seasons, *partition_by)
+    rows = sum(int(n) for n in season_rows.values())
+    tasks = max(1, -(-rows // int(rows_per_file)))
+    if len(season_rows) > 1 and partition_by:
+        if max(season_rows.values()) <= rows_per_file:
+            return df.repartition(len(season_rows), *partition_by)
         spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
         return df.repartitionByRange(tasks, *[F.col(c) for c in partition_by], spread)
     return df.coalesce(tasks)

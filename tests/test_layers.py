@@ -54,3 +54,26 @@ def test_silver_stamp_and_null_season(spark, lake):
     assert len({r.silver_loaded_at for r in rows}) == 1
     off = read_table(spark, sink_silver(df, lake.silver("u"), add_loaded_at=False))
     assert "silver_loaded_at" not in off.columns
+
+
+def test_sizing_per_season_counts(spark):
+    from seasonvault.sources.layers import sized_for_write
+
+    df = spark.range(100).selectExpr("id", "CAST(id % 3 AS INT) AS season").repartition(10)
+    assert sized_for_write(df, {2024: 100}, rows_per_file=30).rdd.getNumPartitions() == 4
+    assert sized_for_write(df, {1: 40, 2: 30, 3: 30}, rows_per_file=50).rdd.getNumPartitions() == 3
+    skewed = sized_for_write(df, {1: 90, 2: 5, 3: 5}, rows_per_file=50)
+    assert skewed.count() == 100
+
+
+def test_rebalance_skipped_without_adaptive_execution(spark, lake):
+    import glob
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.createDataFrame([("a", float(i), 2024) for i in range(40)], ROWS).repartition(4)
+        sink_bronze(df, lake.bronze("t"))
+        assert read_table(spark, lake.bronze("t")).count() == 40
+        assert len(glob.glob(f"{lake.bronze('t')}/season=2024/*.parquet")) == 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
