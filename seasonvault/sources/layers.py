@@ -212,7 +212,8 @@ def sized_for_write(
     if len(season_rows) > 1 and partition_by:
         if max(season_rows.values()) <= rows_per_file:
             return df.repartition(len(season_rows), *partition_by)
-        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        hashable = [f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in hashable])
         return df.repartitionByRange(tasks, *[F.col(c) for c in partition_by], spread)
     return df.coalesce(tasks)
 

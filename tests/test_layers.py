@@ -77,3 +77,15 @@ def test_rebalance_skipped_without_adaptive_execution(spark, lake):
         assert len(glob.glob(f"{lake.bronze('t')}/season=2024/*.parquet")) == 4
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_large_multi_season_sizing_handles_map_columns(spark):
+    from pyspark.sql import functions as F
+
+    from seasonvault.sources.layers import sized_for_write
+
+    df = spark.range(60).selectExpr("id", "CAST(id % 2 AS INT) AS season").withColumn(
+        "tags", F.create_map(F.lit("k"), F.col("id").cast("string"))
+    )
+    out = sized_for_write(df, {0: 30, 1: 30}, rows_per_file=10)
+    assert out.count() == 60 and out.rdd.getNumPartitions() >= 2
