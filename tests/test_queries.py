@@ -8,7 +8,7 @@ from helpers import assert_same_rows, sql_rows
 from seasonvault.operators.gates import GateFailure
 from seasonvault.functions import audit, scores, strings
 from seasonvault.operators import columns, dedup
-from seasonvault.plans import audits, datasets, jobs, links, profiles
+from seasonvault.plans import audits, datasets, links, profiles, runs
 from seasonvault.sources import round_trips
 from seasonvault.streaming import plays
 
@@ -28,10 +28,10 @@ EXACT = [
     (columns.pbp_with_int_keys, columns.PBP_WITH_INT_KEYS_SQL),
     (columns.pbp_resend_with_int_counters, columns.PBP_RESEND_WITH_INT_COUNTERS_SQL),
     (columns.rosters_with_player_key, columns.ROSTERS_WITH_PLAYER_KEY_SQL),
-    (jobs.ingest_schedules, jobs.INGEST_SCHEDULES_SQL),
-    (jobs.ingest_pbp, jobs.INGEST_PBP_SQL),
-    (jobs.ingest_rosters, jobs.INGEST_ROSTERS_SQL),
-    (jobs.ingest_pbp_resend, jobs.INGEST_PBP_RESEND_SQL),
+    (runs.ingest_schedules, runs.INGEST_SCHEDULES_SQL),
+    (runs.ingest_pbp, runs.INGEST_PBP_SQL),
+    (runs.ingest_rosters, runs.INGEST_ROSTERS_SQL),
+    (runs.ingest_pbp_resend, runs.INGEST_PBP_RESEND_SQL),
     (plays.pbp_stream_bronze, plays.PBP_STREAM_BRONZE_SQL),
     (strings.schedules_team_codes_upper, strings.SCHEDULES_TEAM_CODES_UPPER_SQL),
     (strings.rosters_codes_trimmed_upper, strings.ROSTERS_CODES_TRIMMED_UPPER_SQL),
@@ -47,18 +47,18 @@ EXACT = [
 
 
 GATED = {
-    jobs.ingest_schedules: "schedules",
-    jobs.ingest_pbp: "pbp",
-    jobs.ingest_rosters: "rosters",
-    jobs.ingest_pbp_resend: "pbp_resend",
-    jobs.clean_schedules: "schedules",
-    jobs.clean_pbp: "pbp",
-    jobs.clean_rosters: "rosters",
-    jobs.schedules_bronze_to_silver: "schedules",
-    jobs.pbp_bronze_to_silver: "pbp",
-    jobs.rosters_bronze_to_silver: "rosters",
-    jobs.pbp_resend_replace_season: "pbp_resend",
-    jobs.clean_schedules_as_landed: "schedules",
+    runs.ingest_schedules: "schedules",
+    runs.ingest_pbp: "pbp",
+    runs.ingest_rosters: "rosters",
+    runs.ingest_pbp_resend: "pbp_resend",
+    runs.clean_schedules: "schedules",
+    runs.clean_pbp: "pbp",
+    runs.clean_rosters: "rosters",
+    runs.schedules_bronze_to_silver: "schedules",
+    runs.pbp_bronze_to_silver: "pbp",
+    runs.rosters_bronze_to_silver: "rosters",
+    runs.pbp_resend_replace_season: "pbp_resend",
+    runs.clean_schedules_as_landed: "schedules",
 }
 
 GATE_SQL = {
@@ -70,7 +70,7 @@ GATE_SQL = {
 
 def _expect_failure(landing, dataset, failure, query):
     """A gate failure is right only if the gate reports say the season fails it."""
-    if query is jobs.clean_schedules_as_landed and failure.gate == "null_rate":
+    if query is runs.clean_schedules_as_landed and failure.gate == "null_rate":
         sql = """SELECT count_if(home_team IS NULL) > 0.1 * count(*) OR count_if(away_team IS NULL) > 0.1 * count(*)
                  FROM schedules WHERE season = 2024"""
     else:
@@ -100,14 +100,14 @@ def _in_2024(sql):
 
 
 STAMPED = [
-    (jobs.clean_schedules, _in_2024(datasets.SCHEDULES_CLEANED_SQL)),
-    (jobs.clean_pbp, _in_2024(datasets.PBP_CLEANED_SQL)),
-    (jobs.clean_rosters, _in_2024(datasets.ROSTERS_CLEANED_SQL)),
-    (jobs.schedules_bronze_to_silver, _in_2024(datasets.SCHEDULES_CLEANED_SQL)),
-    (jobs.pbp_bronze_to_silver, _in_2024(datasets.PBP_CLEANED_SQL)),
-    (jobs.rosters_bronze_to_silver, _in_2024(datasets.ROSTERS_CLEANED_SQL)),
-    (jobs.pbp_resend_replace_season, datasets.PBP_RESEND_CLEANED_SQL),
-    (jobs.clean_schedules_as_landed, jobs.INGEST_SCHEDULES_SQL),
+    (runs.clean_schedules, _in_2024(datasets.SCHEDULES_CLEANED_SQL)),
+    (runs.clean_pbp, _in_2024(datasets.PBP_CLEANED_SQL)),
+    (runs.clean_rosters, _in_2024(datasets.ROSTERS_CLEANED_SQL)),
+    (runs.schedules_bronze_to_silver, _in_2024(datasets.SCHEDULES_CLEANED_SQL)),
+    (runs.pbp_bronze_to_silver, _in_2024(datasets.PBP_CLEANED_SQL)),
+    (runs.rosters_bronze_to_silver, _in_2024(datasets.ROSTERS_CLEANED_SQL)),
+    (runs.pbp_resend_replace_season, datasets.PBP_RESEND_CLEANED_SQL),
+    (runs.clean_schedules_as_landed, runs.INGEST_SCHEDULES_SQL),
     (round_trips.schedules_silver_round_trip,
      "SELECT * REPLACE (CAST(season AS INTEGER) AS season) FROM schedules"),
     (audit.schedules_stamped, "SELECT * FROM schedules"),
@@ -132,9 +132,9 @@ def test_stamped_query_matches_reference_sql(spark, landing, query, sql):
 @pytest.mark.parametrize(
     "query, sql, failing",
     [
-        (jobs.schedules_season_backfill, datasets.SCHEDULES_CLEANED_SQL, {2002, 2004}),
-        (jobs.pbp_season_backfill, datasets.PBP_CLEANED_SQL, {2001, 2003}),
-        (jobs.rosters_season_backfill, datasets.ROSTERS_CLEANED_SQL, {2003, 2009}),
+        (runs.schedules_season_backfill, datasets.SCHEDULES_CLEANED_SQL, {2002, 2004}),
+        (runs.pbp_season_backfill, datasets.PBP_CLEANED_SQL, {2001, 2003}),
+        (runs.rosters_season_backfill, datasets.ROSTERS_CLEANED_SQL, {2003, 2009}),
     ],
     ids=["schedules", "pbp", "rosters"],
 )
@@ -147,11 +147,11 @@ def test_backfill_rows(spark, landing, query, sql, failing):
 
 
 def test_refresh_matches_reference_sql(spark, landing):
-    assert_same_rows(jobs.season_refresh_all_datasets(spark, landing, 2024), landing, jobs.SEASON_REFRESH_2024_SQL)
+    assert_same_rows(runs.season_refresh_all_datasets(spark, landing, 2024), landing, runs.SEASON_REFRESH_2024_SQL)
 
 
 def test_refresh_report(spark, landing):
-    report = {r.dataset: r for r in jobs.season_refresh_all_datasets(spark, landing, 2024).collect()}
+    report = {r.dataset: r for r in runs.season_refresh_all_datasets(spark, landing, 2024).collect()}
     assert set(report) == {"schedules", "pbp", "rosters"}
     for dataset, row in report.items():
         if row.status == "failed":
