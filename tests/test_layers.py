@@ -89,3 +89,16 @@ def test_large_multi_season_sizing_handles_map_columns(spark):
     )
     out = sized_for_write(df, {0: 30, 1: 30}, rows_per_file=10)
     assert out.count() == 60 and out.rdd.getNumPartitions() >= 2
+
+
+def test_season_selection_on_text_and_integral_columns(spark, tmp_path):
+    from seasonvault.sources.landing import scan_source_seasons
+
+    text = str(tmp_path / "text.parquet")
+    spark.createDataFrame([("a", "2023"), ("b", "2024"), ("c", None)], "k string, season string").write.parquet(text)
+    assert sorted(r.k for r in scan_source_seasons(spark, text, [2024, 2023]).collect()) == ["a", "b"]
+    flat = str(tmp_path / "flat.parquet")
+    spark.createDataFrame([("a",), ("b",)], "k string").write.parquet(flat)
+    assert scan_source_seasons(spark, flat, 2024).count() == 2
+    with pytest.raises(ValueError):
+        scan_source_seasons(spark, flat, [2023, 2024])
