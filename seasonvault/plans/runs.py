@@ -69,13 +69,15 @@ def ingest_pbp_resend(spark: SparkSession, landing_dir: str, season: int = 2024,
 
 
 def _clean_one(spark: SparkSession, spec: DatasetSpec, landing_dir: str, season: int, lake: Lake | None) -> DataFrame:
+    raw_schema = None
     if lake is None:
         lake = fresh_lake(spark)
         landed = ingest_season(spark, spec, landing_dir, season, lake)
         order = spec.cleaned_columns(list(landed.columns))
+        raw_schema = landed.schema
     else:
         order = spec.cleaned_columns(read_landed(spark, landing_dir, spec.name).columns)
-    return clean_season(spark, spec, lake, season, column_order=order).read(spark)
+    return clean_season(spark, spec, lake, season, column_order=order, raw_schema=raw_schema).read(spark)
 
 
 def clean_schedules(spark: SparkSession, landing_dir: str, season: int = 2024, lake: Lake | None = None) -> DataFrame:
@@ -115,6 +117,7 @@ def clean_schedules_as_landed(
         transform=lambda df: df,
         null_rate_checks=SCHEDULES.null_rate_rules,
         column_order=landed.columns,
+        raw_schema=landed.schema,
     )
     return result.read(spark)
 
