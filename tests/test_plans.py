@@ -65,3 +65,22 @@ def test_link_checks_reduce_before_joining(spark, small_landing):
     text = plan(pbp_player_links(spark, small_landing))
     assert "partial_count" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_no_python_in_any_read_only_query(spark, small_landing):
+    from seasonvault.functions import scores, strings
+    from seasonvault.operators import columns, dedup
+    from seasonvault.plans import audits, links, profiles
+
+    read_only = [
+        audits.gate_non_null_keys_report, audits.gate_min_rows_report, audits.gate_non_empty_report,
+        audits.gate_null_rate_report, columns.pbp_with_keys, columns.pbp_with_int_keys,
+        columns.pbp_resend_with_int_counters, columns.rosters_with_player_key, strings.schedules_team_codes_upper,
+        strings.rosters_codes_trimmed_upper, strings.rosters_names_trimmed, scores.rosters_completeness,
+        dedup.schedules_one_per_game, dedup.pbp_one_per_play, dedup.rosters_most_complete,
+        links.pbp_player_links, links.pbp_game_links, profiles.pbp_repeat_profile,
+    ]
+    for query in read_only:
+        text = plan(query(spark, small_landing))
+        for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert node not in text, (query.__name__, node)
