@@ -3,8 +3,9 @@
 On a cluster the shared folder is the one the session names as its checkpoint
 directory (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), so
 every executor can reach what a job writes. Only when the session names none
-(a local session, as in tests) is a fresh local folder created and registered
-as the checkpoint directory.
+and runs on one machine (a ``local`` master, as in tests) is a fresh local folder
+created and registered as the checkpoint directory. Executors of a cluster do not
+share local folders, so there a session without one is refused.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from seasonvault.sources.layers import Lake
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local one if unset."""
+    """The session's shared checkpoint folder; on one machine, a fresh local one if unset.
+
+    Raises RuntimeError for a cluster session that names no ``spark.checkpoint.dir``.
+    """
     try:
         sc = spark.sparkContext
     except Exception:
@@ -30,9 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that all executors can reach; jobs write there"
+        )
     local = tempfile.mkdtemp(prefix="seasonvault-")
-    if sc is None:
-        raise RuntimeError("the session names no spark.checkpoint.dir for job output")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
