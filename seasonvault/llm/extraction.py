@@ -139,7 +139,7 @@ def main_text(page: str | None) -> str:
     if not paths:
         return ""
     count, length, marks, links = np.array(list(paths.values()), dtype=float).T
-    smooth = lambda x: np.convolve(np.pad(x, 2, mode="edge"), SMOOTH, mode="valid")  # noqa
+    smooth = lambda x: np.convolve(np.pad(x, 2, mode="edge"), SMOOTH, mode="valid")
     fused = smooth(length / count) * smooth(1 + marks / count) * (1 - links / length)
     aside = np.array([a for _, a in paths])
     marked = np.array([not a and bool(CONTENT & set(p.split("/"))) for p, a in paths])

@@ -130,7 +130,7 @@ def sharded(
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a corpus folder in 40 shards of near equal bytes, split by language, source and length."""
     docs = corpus_table(spark, folder, "documents")
-    code = lambda c: F.crc32(F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary"))  # noqa
+    code = lambda c: F.crc32(F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary"))
     found = sharded(docs, {"lang": code("lang"), "source": code("source"), "length": F.length("text")})
     none = F.lit(None).cast("int")
     return found.select(
