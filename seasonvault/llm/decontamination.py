@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonvault.llm.tables import corpus_table, settled
+from seasonvault.llm.tables import broadcast_if_small, corpus_table, settled
 from seasonvault.llm.words import ascii_lower, split_words
 
 WINDOW = 10
@@ -96,9 +96,7 @@ def contaminated_documents(
 
     scanned = texts.select(F.col("_id").alias("id"), normalised_words(F.col("_text")).alias("words"))
     scanned = windows_of(scanned, lengths or [window]).withColumnRenamed("id", "_id")
-    wanted = passages.select("hash", "length", "passage").distinct()
-    if wanted.count() <= MOST_BROADCAST:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(passages.select("hash", "length", "passage").distinct(), MOST_BROADCAST)
     hits = scanned.join(wanted, ["hash", "length"])
     hits = hits.groupBy("_id").agg(F.collect_set(F.struct("at", "length", "passage")).alias("_hits"))
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonvault.llm.tables import corpus_table, settled
+from seasonvault.llm.tables import broadcast_if_small, corpus_table, settled
 
 # Kind, pattern, group that must be long enough, its least length. Order settles ties in a report.
 RULES = (
@@ -35,8 +35,6 @@ RULES = (
 BASE = ("assign", "access", "hex")
 # Raise it with every change of RULES, so that old contents are scanned again.
 RULES_VERSION = 1
-# Row ids that may be broadcast, about 16 MB.
-MOST_BROADCAST = 1_000_000
 
 LEDGER = "content binary, rules int, spans array<struct<kind:string,start:int,end:int>>"
 
@@ -67,9 +65,7 @@ def scan(
     if ledger is not None:
         seen = ledger.where(F.col("rules") == RULES_VERSION).select("content")
         unseen = unseen.join(seen, "content", "left_anti")
-    unseen = settled(unseen, "unseen")
-    if unseen.count() <= MOST_BROADCAST:
-        unseen = F.broadcast(unseen)
+    unseen = broadcast_if_small(settled(unseen, "unseen"))
     waiting = docs.select(F.col(id_column).alias("_id"), text.alias("text")).join(unseen, "_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

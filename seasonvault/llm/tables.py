@@ -13,6 +13,8 @@ from seasonvault.sources.workspace import shared_folder
 
 # Rows that one task numbers; a larger group is numbered by several tasks.
 ROWS_PER_TASK = 100_000
+# Rows of an id and a hash, about 50 bytes each, that may be sent to every executor.
+MOST_BROADCAST = 1_000_000
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +34,14 @@ def settled(df: DataFrame, name: str = "step") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, most: int = MOST_BROADCAST) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most`` rows; a larger one is left to a shuffle join.
+
+    ``df`` is counted first, so it should read a stored table.
+    """
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def numbered(
     df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], into: str, rows: int
 ) -> DataFrame:
