@@ -14,9 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each turn links a node's larger neighbours, then its smaller ones, to the smallest neighbour it
     knows, until only stars around the smallest nodes are left; the number of turns grows with the
     logarithm of the longest chain. Links stay as many as they were, and each turn is stored, so a lost
-    executor costs one turn at most. Links of a node to itself give it a component of its own.
+    executor costs one turn at most. Links of a node to itself are ignored.
     """
-    alone = links.where("a = b").select(F.col("a").alias("id"), F.col("a").alias("component"))
     larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     links = settled(links.where("a <> b").select(larger, smaller).distinct(), "links")
     digest = (F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")))
@@ -34,5 +33,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = after
     stars = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    found = stars.union(stars.select("component", "component")).union(alone)
-    return found.groupBy("id").agg(F.min("component").alias("component"))
+    return stars.union(stars.select("component", "component").distinct())

@@ -22,17 +22,17 @@ from pyspark.sql import functions as F
 
 from seasonvault.llm.components import connected_components
 from seasonvault.llm.hashing import chunks, shingle_hashes, text_bytes, word_hashes
-from seasonvault.llm.tables import corpus_table, settled
+from seasonvault.llm.tables import broadcast_if_small, corpus_table, settled
 
 SHINGLE = 5
 PERCENT = 80
 # Retained values per document, and how many of them get inverted lists.
 SKETCH = 64
-LISTED = 32
+LISTED = 16
 # How far below the wanted similarity an estimate may lie: over four standard errors of a sketch.
 SLACK = 0.2
 # The most documents, and shingles, that one block of a list or cluster holds.
-BLOCK_ROWS = 256
+BLOCK_ROWS = 512
 BLOCK_SHINGLES = 1_000_000
 
 # Bytes as compared: A-Z lower-cased; the space and the characters from tab to carriage return part words.
@@ -194,7 +194,7 @@ def near_duplicates(
     rare = values.join(counts, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("documents", "value"))).alias("all"))
     rare = rare.select("id", F.explode(F.slice("all", 1, F.ceil(F.size("all") / 2).cast("int"))).alias("v"))
     rare = rare.where("v.documents > 1").select("id", "v.value")
-    lists = rare.join(leaders.select("id", F.lit(0).alias("shingles"), "sketch"), "id")
+    lists = settled(rare.join(leaders.select("id", F.lit(0).alias("shingles"), "sketch"), "id"), "lists")
 
     lowest = percent / 100 - SLACK
 
@@ -207,7 +207,8 @@ def near_duplicates(
         return common >= lowest * (below + below.T - common)
 
     clusters = connected_components(linked_in_blocks(lists, "value", "sketch", overlap))
-    members = clusters.join(sketches.select("id", "shingles"), "id").join(texts, "id")
+    members = settled(clusters.join(sketches.select("id", "shingles"), "id"), "members")
+    members = settled(texts.join(broadcast_if_small(members), "id"), "texts")
 
     def similar(found: pa.Array) -> np.ndarray:
         sets = list(shingle_sets(found, shingle))
