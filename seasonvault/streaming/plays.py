@@ -44,6 +44,10 @@ from seasonvault.sources.workspace import fresh_lake
 # Run every batch that is available now, then stop; the default for catch-up runs.
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
 
+# By default a stream never reads files dated a week before the newest it has seen. Late files are
+# part of the feed, so they are read at any age; the stream then remembers every file name it has read.
+ANY_AGE = "36500d"
+
 
 def arriving_files(
     spark: SparkSession,
@@ -61,7 +65,7 @@ def arriving_files(
     existing = spark.read.parquet(path)
     if schema is None:
         schema = existing.schema
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     sample = existing.select(F.input_file_name().alias("file")).limit(1).collect()
@@ -93,6 +97,7 @@ def raw_layer_stream(spark: SparkSession, raw_path: str, *, max_files_per_trigge
     restarts on its own.
     """
     reader = spark.readStream.schema(spark.read.parquet(raw_path).schema).format("parquet")
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(raw_path)
