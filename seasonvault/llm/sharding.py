@@ -57,7 +57,8 @@ def split_level(rows: DataFrame, root: Node, nodes: list[Node], dimensions: list
     steps = F.array(*(F.lit(i / CUTS) for i in range(CUTS + 1)))
     quantiles = placed.groupBy("node").agg(*(F.percentile_approx(d, steps, 10 * CUTS).alias(d) for d in dimensions))
     found = {r["node"]: r for r in quantiles.collect()}  # CUTS numbers per node and dimension
-    whole = {d: max(r[d][-1] for r in found.values()) - min(r[d][0] for r in found.values()) or 1 for d in dimensions}
+    ends = {d: [r[d][i] for r in found.values() for i in (0, -1)] for d in dimensions}
+    whole = {d: max(e, default=0) - min(e, default=0) or 1 for d, e in ends.items()}
     cuts = {}
     for node in nodes:
         node.dimension = dimensions[0]
