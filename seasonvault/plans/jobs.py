@@ -19,6 +19,7 @@ jobs over a landing folder are in ``seasonvault.plans.runs``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -193,6 +194,8 @@ class SeasonsRun:
         return spark.createDataFrame(rows, _REPORT_SCHEMA + ", message string")
 
 
+LOG = logging.getLogger(__name__)
+
 _REPORT_SCHEMA = (
     "dataset string, season int, raw_rows bigint, clean_rows bigint, status string, failed_gate string"
 )
@@ -317,7 +320,8 @@ def refresh_season(
     The feeds are independent, so they run concurrently as separate Spark jobs
     that share the cluster. Returns one row per feed: rows landed for the season,
     rows cleaned (null if the feed failed), status ``ok`` or ``failed`` and the
-    first failed gate.
+    first failed gate. A feed that fails for another reason, such as a missing
+    table or a play id that is no number, is logged and has no failed gate.
     """
     specs = list(specs)
 
@@ -339,6 +343,9 @@ def refresh_season(
                     spark, landed_path(landing_dir, spec.name), season
                 ).count()
             return (spec.name, season, raw_rows, None, "failed", failure.gate)
+        except Exception:
+            LOG.exception("refreshing season %s of %s failed", season, spec.name)
+            return (spec.name, season, raw_rows, None, "failed", None)
 
     with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
         rows = list(pool.map(run, specs))
