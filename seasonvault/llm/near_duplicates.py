@@ -28,7 +28,7 @@ SHINGLE = 5
 PERCENT = 80
 # Retained values per document, and how many of them get inverted lists.
 SKETCH = 64
-LISTED = 16
+LISTED = 32
 # How far below the wanted similarity an estimate may lie: over four standard errors of a sketch.
 SLACK = 0.2
 # The most documents, and shingles, that one block of a list or cluster holds.
@@ -133,7 +133,8 @@ def linked_in_blocks(
                     first.append(group.column(1).take(pa.array(to)))
                     second.append(group.column(1).take(pa.array(label[to])))
         if first:
-            yield pa.RecordBatch.from_arrays([pa.concat_arrays(first), pa.concat_arrays(second)], ["a", "b"])
+            links = pa.table([pa.concat_arrays(first), pa.concat_arrays(second)], ["a", "b"])
+            yield from links.group_by(["a", "b"]).aggregate([]).to_batches()
 
     return dealt.mapInArrow(span, f"a {kind}, b {kind}").distinct()
 
