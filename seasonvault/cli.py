@@ -89,7 +89,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         elif args.command == "refresh":
             refresh_season(spark, args.landing, args.season, Lake(args.lake)).show(truncate=False)
         else:
-            REPORTS[args.report](spark, args.landing).show(1000, truncate=False)
+            report = REPORTS[args.report](spark, args.landing)
+            rows = report.collect()  # a few rows per season
+            spark.createDataFrame(rows, report.schema).show(len(rows), truncate=False)
     except GateFailure as failure:
         print(f"gate {failure.gate} failed: {failure}", file=sys.stderr)
         return 2

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvault import feeds
-from seasonvault.schema import find_column, missing_columns, present_columns
+from seasonvault.schema import find_column, missing_columns, present_columns, quoted
 from seasonvault.sources.landing import read_landed
 
 
@@ -28,7 +28,7 @@ class MissingColumnsError(ValueError):
 
 def strict_cast(name: str, to: str = "int") -> Column:
     """Column ``name`` cast to ``to``; a non-null value that does not fit fails the query."""
-    value = F.col(name)
+    value = quoted(name)
     cast = value.try_cast(to)
     failure = F.raise_error(
         F.concat(F.lit(f"cannot cast {name} value "), value.cast("string"), F.lit(f" to {to}"))
@@ -43,11 +43,11 @@ def ensure_partition_column(df: DataFrame, season: int, column: str = feeds.SEAS
     has it, under any letter case, keeps its values cast to int in place, under
     the canonical name; null stays null and no row is dropped.
     """
-    stored = find_column(df, column)
+    stored = find_column(df, column, any_case=True)
     if stored is None:
         return df.withColumn(column, F.lit(int(season)).cast("int"))
     return df.select(
-        *[strict_cast(c).alias(column) if c == stored else F.col(c) for c in df.columns]
+        *[strict_cast(c).alias(column) if c == stored else quoted(c) for c in df.columns]
     )
 
 

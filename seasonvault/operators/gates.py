@@ -85,7 +85,7 @@ def check_required_columns(df: DataFrame, dataset: str, required: Sequence[str])
     """Raise naming every missing required column, not only the first."""
     missing = [c for c in required if c not in df.columns]
     if missing:
-        raise GateFailure(dataset, "required_columns", f"{dataset}: missing required columns: {missing}")
+        raise GateFailure(dataset, "required_columns", f"{dataset} lacks columns that it must have: {', '.join(missing)}")
 
 
 # ---------------------------------------------------------------- landing gates
@@ -136,11 +136,10 @@ def min_rows_report(
 ) -> DataFrame:
     """One row per requested season, including seasons with no rows: rows >= min_rows?
 
-    The requested list is bounded by the caller and broadcast to the per-season
-    counts, which have one row per season.
+    Both sides of the join have one row per season.
     """
     counts = metrics.where(F.col("season").isNotNull()).select("season", "rows")
-    wanted = F.broadcast(requested_seasons(spark, seasons))
+    wanted = requested_seasons(spark, seasons)
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     return wanted.join(counts, "season", "left").select(
         F.lit(dataset).alias("dataset"),
@@ -182,12 +181,12 @@ def landing_verdicts(
             i = next(i for i in range(len(keys)) if row[f"null_{i}"])
             verdict = SeasonVerdict(
                 dataset, season, rows, "non_null_keys",
-                f"{dataset}: found {row[f'null_{i}']} rows with null {keys[i]} in season {season}.",
+                f"{dataset} {season}: key {keys[i]} is null in {row[f'null_{i}']} of {rows} rows",
             )
         elif rows < min_rows:
             verdict = SeasonVerdict(
                 dataset, season, rows, "min_rows",
-                f"{dataset}: expected at least {min_rows} rows in season {season}, got {rows}.",
+                f"{dataset} {season}: {rows} rows arrived; {min_rows} or more are needed",
             )
         verdicts[season] = verdict
     return verdicts
@@ -213,7 +212,7 @@ def non_empty_report(
 
     ``clean_counts`` has ``season`` and ``rows`` columns.
     """
-    wanted = F.broadcast(requested_seasons(spark, seasons))
+    wanted = requested_seasons(spark, seasons)
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     return wanted.join(clean_counts.select("season", "rows"), "season", "left").select(
         F.lit(dataset).alias("dataset"),
@@ -289,7 +288,7 @@ def cleaned_verdicts(
         if rows == 0:
             verdict = SeasonVerdict(
                 dataset, season, 0, "non_empty",
-                f"{dataset}: cleaning produced 0 rows for season={season}. Aborting write.",
+                f"{dataset} {season}: no row is left after cleaning",
             )
         else:
             for column, limit in rules:
@@ -300,8 +299,8 @@ def cleaned_verdicts(
                 if rate > limit:
                     verdict = SeasonVerdict(
                         dataset, season, rows, "null_rate",
-                        f"{dataset}: column '{column}' has {rate:.1%} nulls in season {season} "
-                        f"(limit {limit:.1%}, {nulls}/{rows} rows).",
+                        f"{dataset} {season}: {column} is null in {nulls}/{rows} rows, "
+                        f"{rate:.1%} where {limit:.1%} is allowed",
                     )
                     break
         verdicts[season] = verdict

@@ -26,7 +26,7 @@ from seasonvault.operators.gates import (
 )
 from seasonvault.schema import find_column
 from seasonvault.sources.landing import season_list
-from seasonvault.sources.layers import in_column_order, layer_schema, scan_partitions, sink_bronze
+from seasonvault.sources.layers import in_column_order, layer_schema, read_written, sink_bronze
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,7 @@ class LandingResult:
     verdicts: dict[int, SeasonVerdict]
     columns: tuple[str, ...]
     schema: StructType | None = None
+    partition_by: tuple[str, ...] = (feeds.SEASON,)
 
     @property
     def written(self) -> list[int]:
@@ -53,7 +54,7 @@ class LandingResult:
         """The written season partitions read back, in the landed column order."""
         if not self.written:
             raise GateFailure(self.dataset, "min_rows", f"{self.dataset}: no season was written")
-        back = scan_partitions(spark, self.path, self.written, schema=self.schema)
+        back = read_written(spark, self.path, self.written, self.schema, self.partition_by)
         return in_column_order(back, self.columns)
 
 
@@ -72,7 +73,8 @@ def ingest_bronze(
 
     ``source`` is a DataFrame or a loader called with the season list. A source
     without a season column stands for the single season named and gets it as
-    an int; an existing season column is cast to int and kept. Before anything
+    an int; an existing season column is cast to int and kept, and seasons found there
+    land too, each in its own partition. A row whose season is null fails the run. Before anything
     is written the run fails if a required column is absent (naming every
     missing one), if a key is null (naming the first such key and its count),
     or if a season has fewer than ``min_rows`` rows (equality passes).
@@ -90,6 +92,7 @@ def ingest_bronze(
     check_required_columns(typed, dataset, required_keys)
 
     metrics = landing_metrics(typed, required_keys).collect()
+    wanted += sorted({r["season"] for r in metrics} - {None, *wanted})
     verdicts = landing_verdicts(metrics, dataset, required_keys, wanted, min_rows)
     if strict:
         for verdict in verdicts.values():
@@ -102,5 +105,5 @@ def ingest_bronze(
     for season in passing:
         log.info("landed %s season=%s rows=%s in %s", dataset, season, verdicts[season].rows, bronze_path)
     return LandingResult(
-        dataset, bronze_path, verdicts, tuple(typed.columns), layer_schema(typed.schema, partition_by)
+        dataset, bronze_path, verdicts, tuple(typed.columns), layer_schema(typed.schema, partition_by), tuple(partition_by or ())
     )

@@ -201,6 +201,13 @@ _REPORT_SCHEMA = (
 )
 
 
+def _log_failures(run: SeasonsRun) -> None:
+    for season in run.landing:
+        failure = run.failed_gate(season)
+        if failure is not None:
+            LOG.warning("%s season %s not written, gate %s: %s", run.dataset, season, failure.failed_gate, failure.message)
+
+
 def land_and_clean(
     spark: SparkSession,
     spec: DatasetSpec,
@@ -244,7 +251,9 @@ def land_and_clean(
     cleaned = in_column_order(spec.clean(kept), columns)
     schema = stamp_loaded_at(cleaned).schema
     if not landable:
-        return SeasonsRun(spec.name, lake, landing, {}, columns + (LOADED_AT,), schema)
+        run = SeasonsRun(spec.name, lake, landing, {}, columns + (LOADED_AT,), schema)
+        _log_failures(run)
+        return run
 
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -267,7 +276,9 @@ def land_and_clean(
             )
     finally:
         cleaned.unpersist()
-    return SeasonsRun(spec.name, lake, landing, cleaning, columns + (LOADED_AT,), schema)
+    run = SeasonsRun(spec.name, lake, landing, cleaning, columns + (LOADED_AT,), schema)
+    _log_failures(run)
+    return run
 
 
 def season_backfill(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def _case_sensitive(df: DataFrame) -> bool:
@@ -12,11 +13,16 @@ def _case_sensitive(df: DataFrame) -> bool:
     return str(value).lower() == "true"
 
 
-def find_column(df: DataFrame, name: str) -> str | None:
-    """The stored name of column ``name``, matched as Spark resolves it, or None."""
+def quoted(name: str) -> Column:
+    """The column of exactly this name, also where the name holds a dot."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def find_column(df: DataFrame, name: str, any_case: bool = False) -> str | None:
+    """The stored name of column ``name``, matched as Spark resolves it (or in any letter case), or None."""
     if name in df.columns:
         return name
-    if _case_sensitive(df):
+    if _case_sensitive(df) and not any_case:
         return None
     lowered = name.lower()
     for existing in df.columns:

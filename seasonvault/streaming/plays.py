@@ -60,11 +60,11 @@ def arriving_files(
 
     Without ``schema`` the schema is read from the files already there, so a
     stream never declares its own columns. A table stored as one file is
-    streamed from its folder, filtered to that file name.
+    streamed from its folder, filtered to that file name. With a schema, the
+    folder may still be empty.
     """
-    existing = spark.read.parquet(path)
-    if schema is None:
-        schema = existing.schema
+    existing = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    schema = existing.schema if schema is None else schema
     reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

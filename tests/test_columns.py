@@ -83,3 +83,12 @@ def test_casts_stay_strict_without_ansi_mode(spark, value, dtype):
         assert [r.a for r in cast_required(fine, ["a"]).collect()] == [1, None]
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_season_column_is_found_in_any_case_in_a_case_sensitive_session(spark):
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        typed = ensure_partition_column(spark.createDataFrame([(2023, 1)], "Season bigint, x int"), 2024)
+        assert typed.columns == ["season", "x"] and typed.first().season == 2023
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")

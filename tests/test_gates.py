@@ -33,7 +33,7 @@ def test_null_key_names_first_key_and_count(spark):
     verdicts = landing_verdicts(metrics, "pbp", ["game_id", "play_id"], [2023, 2024])
     assert verdicts[2023].passed
     assert verdicts[2024].failed_gate == "non_null_keys"
-    assert "1 rows with null game_id" in verdicts[2024].message
+    assert "game_id is null in 1 of 3 rows" in verdicts[2024].message
     report = non_null_keys_report(landing_metrics(df, ["game_id", "play_id"]), "pbp", ["game_id", "play_id"])
     got = {(r.season, r.column): (r.null_rows, r.passed) for r in report.collect()}
     assert got[(2024, "play_id")] == (2, False) and got[(2023, "game_id")] == (0, True)

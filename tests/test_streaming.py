@@ -154,3 +154,16 @@ def test_cleaning_stream_chained_on_the_raw_layer(spark, arrivals, lake, small_l
         """SELECT count(*) FROM (SELECT DISTINCT season, game_id, CAST(trunc(play_id) AS INTEGER)
            FROM pbp WHERE game_id IS NOT NULL AND play_id IS NOT NULL)""").fetchone()[0]
     assert cleaned.count() == distinct_keys
+
+
+def test_a_stream_can_start_on_an_empty_folder(spark, tmp_path):
+    folder = tmp_path / "arriving"
+    folder.mkdir()
+    stream = arriving_files(spark, str(folder), schema=spark.range(1).schema)
+    query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).start(str(tmp_path / "out"))
+    try:
+        spark.range(3).write.mode("append").parquet(str(folder))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
