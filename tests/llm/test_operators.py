@@ -107,7 +107,7 @@ def test_repeated_lines_stay_once(spark, docs, empty):
     rows = [(1, f"first\n{line}"), (2, f"{line.upper()}!\nown words stay"), (3, f"{line} x\nfirst"), (4, None), (5, "")]
     found = {r["doc_id"]: r["text"] for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1] == f"first\n{line}" and found[2] == "own words stay"
-    assert found[4] is None and found[5] == "" and found[3].endswith("first")
+    assert found[4] is None and found[5] == "" and found[3] == ""
     assert without_repeated_lines(docs).count() == 9 and without_repeated_lines(empty).count() == 0
 
 
