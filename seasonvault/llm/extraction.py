@@ -4,7 +4,7 @@ The text of a page lies in blocks, each reached from the root by a path of block
 length and punctuation are summed per path. Paths of running text hold much of both in few blocks;
 paths of menus and notices hold little. The two ratios are smoothed over neighbouring paths, fused,
 and paths above the page's threshold are its content. Elements that by their meaning never hold
-content, or mark it, weigh in before the threshold.
+content, or mark it, weigh in before the threshold; those that mark it, by their share of the text.
 """
 
 from __future__ import annotations
@@ -62,6 +62,8 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 # Weights of neighbouring paths in smoothing.
 SMOOTH = np.array([0.05, 0.2, 0.5, 0.2, 0.05])
+# What a path gains by lying in an element that marks the article; the best path has 1 without it.
+MARKED = 0.2
 
 
 def set_aside(tag: str, attributes: str, open_tags: list[str]) -> bool:
@@ -144,12 +146,12 @@ def main_text(page: str | None) -> str:
     aside = np.array([a for _, a in paths])
     marked = np.array([not a and bool(CONTENT & set(p.split("/"))) for p, a in paths])
     fused = np.where(aside, 0.0, fused)
-    if marked.any():  # the page itself names its article
-        fused = np.where(marked, np.maximum(fused, 1e-9), 0.0)
-        threshold = 0.0
-    else:
-        threshold = 0.1 * fused.max()
-    content = {key for key, score in zip(paths, fused) if score > threshold}
+    fused = fused / max(fused.max(), 1e-9)
+    # An element that marks the article counts as much as it holds of the text: one with a teaser says little.
+    share = length[marked].sum() / max(length[~aside].sum(), 1)
+    # Headings are short but belong to the article; lists of links in it mostly do not.
+    fused = np.where(marked, share * (fused + MARKED * (1 - 0.9 * links / length)), (1 - share) * fused)
+    content = {key for key, score in zip(paths, fused) if score > 0.1 * fused.max()}
     return "\n".join(text for path, a, _, text in blocks if (path, a) in content)
 
 

@@ -174,4 +174,7 @@ def test_main_text_of_a_page():
     )
     assert main_text(page) == "Head\nOne & two, three.\nMore text."
     assert main_text(None) == main_text("") == main_text("<script>x</script>") == ""
+    body = "<p>A long body, with marks. And more, of some length.</p>" * 3
+    assert main_text(f"<div class=text>{body}</div><article><h3>Next</h3>Teaser.</article>").count("long body") == 3
+    assert "Teaser" not in main_text(f"<div class=text>{body}</div><article><h3>Next</h3>Teaser.</article>")
     assert not re.search("menu", main_text("<div class=menu>menu</div><div><p>Long text, with marks. And more.</p></div>"))
