@@ -21,8 +21,10 @@ SPACE = r"[\x20\x09-\x0D]+"
 BAD, ABSTAIN, GOOD = 0, 1, 2
 TURNS = 50
 
-# A word as running text has it: lower case but for its first letter, with one mark at most behind it.
-PLAIN_WORD = r"(?<!\S)\p{L}\p{Ll}*+[.,;:?!]?+(?!\S)"
+# A word as running text has it: no capitals but for its first letter, with one mark at most behind it. Letters of
+# scripts without case count as lower case; where words are not spaced, marks may also stand between them.
+LETTERS = r"[\p{Ll}\p{Lm}\p{Lo}\p{M}\u200C\u200D]*+"
+PLAIN_WORD = rf"(?<!\S)\p{{L}}{LETTERS}(?:[。，、；：？！]\p{{Lo}}{LETTERS})*+[.,;:?!。，、；：？！،؛؟۔।]?+(?!\S)"
 
 # For each rule a value of a document, from where on it votes bad, and up to where it votes good.
 # Rules without an upper bound for good texts only ever object.

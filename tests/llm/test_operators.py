@@ -121,6 +121,16 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert judged(empty).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["ابتدسلمن", "אבגדהלמנ", "가나다라마바사", "कखगतदनिाी", "的一是不了人我在"])
+def test_clean_texts_in_scripts_without_case_are_kept(spark, letters):
+    pick = random.Random(letters)
+    word = lambda: letters[0] + "".join(pick.choice(letters) for _ in range(4))
+    good = [(i, " ".join(word() for _ in range(120)) + ".") for i in range(5)] + [(i, prose(i, 120)) for i in range(5, 30)]
+    bad = [(100 + i, " ".join(w + "###" for w in prose(i, 120).split())) for i in range(30)]
+    found = judged(spark.createDataFrame(good + bad, "doc_id long, text string")).collect()
+    assert all((r["quality"] >= 0.5) == (r["doc_id"] < 100) for r in found)
+
+
 def test_secrets_are_scanned_once_per_content(spark, docs, empty):
     rows = [(1, "é password = 'abcdef12'"), (2, "é password = 'abcdef12'"), (3, "token: abc"), (4, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
