@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvault.llm.decontamination import contaminated_documents
-from seasonvault.llm.languages import UNDETERMINED, identified, language_model
+from seasonvault.llm.languages import identified, language_model
 from seasonvault.llm.lines import without_repeated_lines
 from seasonvault.llm.near_duplicates import near_duplicates
 from seasonvault.llm.packing import packed_documents
@@ -24,9 +24,9 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those of which no learnt language wrote half."""
+    """Drop documents without a letter, and those that the learnt languages together explain worse than chance."""
     found = identified(docs, *language_model(docs))
-    return without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.5)))
+    return without(docs, found.where("fit IS NULL OR fit < 0"))
 
 
 def with_new_lines_only(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

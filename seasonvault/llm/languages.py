@@ -108,9 +108,11 @@ def proportions(cells: np.ndarray, chances: np.ndarray) -> np.ndarray:
 def identified(
     docs: DataFrame, names: list[str], chances: np.ndarray, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per document: id, lang_pred (its main language), score (that language's share) and languages.
+    """One row per document: id, lang_pred (its main language), score (that language's share), languages and fit.
 
-    ``languages`` maps every language of the document to its share. Null texts and texts without a letter
+    ``languages`` maps every language of the document to its share. ``fit`` tells how much better they explain a
+    trigram of the text than pure chance does, as a logarithm: below 0 the text is in none of them. It is null
+    without a letter, and 0 if the model knows no language. Null texts and texts without a letter
     are ``und`` with score 0 and no languages, as is everything if the model knows no language.
     """
     texts = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("_text"))
@@ -119,22 +121,29 @@ def identified(
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.value.astype(np.float64)
         for batch in batches:
-            main, score, shares = [], [], []
+            main, score, shares, fit = [], [], [], []
             for text, cells in zip(batch.column(1), trigram_cells(batch.column(1))):
-                if not names or not LETTER.search(text.as_py() or ""):
+                letter = LETTER.search(text.as_py() or "")
+                if not names or not letter:
+                    fit.append(0.0 if letter else None)
                     main.append(UNDETERMINED), score.append(0.0), shares.append([])
                     continue
                 found = proportions(cells, table)
+                own = np.flatnonzero(found)
+                fit.append(float(np.log(CELLS * (found[own] @ table[np.ix_(own, cells)])).mean()) if len(cells) else 0.0)
                 main.append(names[int(np.argmax(found))])
                 score.append(min(1.0, float(found.max())))
-                shares.append([(names[i], float(found[i])) for i in np.flatnonzero(found)])
+                shares.append([(names[i], float(found[i])) for i in own])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(main), pa.array(score), pa.array(shares, pa.map_(pa.string(), pa.float64()))],
-                [batch.schema.names[0], "lang_pred", "score", "languages"],
+                [
+                    batch.column(0), pa.array(main), pa.array(score),
+                    pa.array(shares, pa.map_(pa.string(), pa.float64())), pa.array(fit, pa.float64()),
+                ],
+                [batch.schema.names[0], "lang_pred", "score", "languages", "fit"],
             )
 
     key = texts.schema[0]
-    schema = f"`{key.name}` {key.dataType.simpleString()}, lang_pred string, score double, languages map<string,double>"
+    schema = f"`{key.name}` {key.dataType.simpleString()}, lang_pred string, score double, languages map<string,double>, fit double"
     return texts.mapInArrow(identify, schema)
 
 

@@ -10,6 +10,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import in_a_known_language
 from seasonvault.llm.decontamination import contaminated_documents
 from seasonvault.llm.extraction import main_text
 from seasonvault.llm.languages import identified, language_model
@@ -168,6 +169,19 @@ def test_languages_and_mixtures(spark, docs, empty):
     assert identified(empty, names, chances).count() == 0
 
 
+def test_only_texts_in_no_learnt_language_are_dropped(spark):
+    parts = {
+        "en": "the cat and the dog were with them ", "de": "der Hund und die Katze waren nicht dort ",
+        "fr": "le chien et le chat sont avec nous ici ",
+    }
+    rows = [(i, lang, text * 20) for i, (lang, text) in enumerate(parts.items())]
+    rows += [(3, None, "".join(text * 9 for text in parts.values())), (4, None, "кошка и собака были вместе с ними " * 9), (5, None, "12 !")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    kept = lambda docs: {r["doc_id"] for r in in_a_known_language(spark, docs, "").collect()}
+    assert kept(docs) == {0, 1, 2, 3}
+    assert kept(docs.selectExpr("doc_id", "CAST(NULL AS string) AS lang", "text")) == {0, 1, 2, 3, 4}
+
+
 def test_toxicity_tolerates_inserted_characters():
     toxic = [f"{prose(i, 30)} grumblewort {prose(i + 500, 30)} grumblewort" for i in range(60)]
     machine = trained(toxic, [prose(i + 1000, 60) for i in range(120)])
