@@ -55,18 +55,18 @@ def scan(
     """(findings, new ledger rows) of a table, given the ``ledger`` of earlier runs.
 
     Findings have the id, content (SHA-256) and spans of every row; a null text counts as empty. The new
-    rows, of schema LEDGER, are to be appended to the ledger. Ids tell which row stands for its
-    content, and rows with repeated ids may be scanned more than once.
+    rows, of schema LEDGER, are to be appended to the ledger. An id may have several
+    versions, each with its own findings; only rows equal in id and text may be scanned more than once.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("_id"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("content"))
-    rows = settled(rows, "contents")
+    content = F.unhex(F.sha2(text.cast("binary"), 256)).alias("content")
+    rows = settled(docs.select(F.col(id_column).alias("_id"), content), "contents")
     unseen = rows.groupBy("content").agg(F.min("_id").alias("_id"))
     if ledger is not None:
         seen = ledger.where(F.col("rules") == RULES_VERSION).select("content")
         unseen = unseen.join(seen, "content", "left_anti")
     unseen = broadcast_if_small(settled(unseen, "unseen"))
-    waiting = docs.select(F.col(id_column).alias("_id"), text.alias("text")).join(unseen, "_id")
+    waiting = docs.select(F.col(id_column).alias("_id"), content, text.alias("text")).join(unseen, ["_id", "content"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -132,6 +132,13 @@ def test_clean_texts_in_scripts_without_case_are_kept(spark, letters):
     assert all((r["quality"] >= 0.5) == (r["doc_id"] < 100) for r in found)
 
 
+def test_versions_with_one_id_have_their_own_secrets(spark):
+    rows = [(1, "clean"), (1, "password = 'abcdef12'"), (1, "new: password = 'abcdef12'"), (2, "clean")]
+    found, ledger = scan(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], *(s["start"] for s in r["spans"])) for r in found.collect()) == [(1,), (1, 0), (1, 5), (2,)]
+    assert ledger.count() == 3
+
+
 def test_secrets_are_scanned_once_per_content(spark, docs, empty):
     rows = [(1, "é password = 'abcdef12'"), (2, "é password = 'abcdef12'"), (3, "token: abc"), (4, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
