@@ -7,7 +7,8 @@ have their anchors at the same place, and only the suffixes at anchors are kept,
 A batch's suffix array holds these suffixes in the order of their first bytes' hash, which puts equal ones side by
 side as the order of the alphabet would. New batches are merge-scanned against the levels of the family for
 suffixes that begin alike, and levels of similar size are merged, so that n batches leave about log n levels.
-Long matches are confirmed on hashes of whole stretches, and only where suffixes began alike.
+Long matches are confirmed on hashes of whole stretches, and only where suffixes began alike: first for all
+stretches with the same anchor together, then for a few neighbours, then one by one, each time where it is still open.
 """
 
 from __future__ import annotations
@@ -18,27 +19,31 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvault.llm.hashing import BASE, CHUNK, INVERSE, _powers, mixed
-from seasonvault.llm.tables import corpus_table, settled
+from seasonvault.llm.tables import broadcast_if_small, corpus_table, settled
 
 LENGTH = 200
 ANCHOR = 48
 BATCHES = 4
-# Stretches compared at a time inside one task.
-HELD = 2_000_000
+# Neighbouring stretches compared together before single ones.
+NEIGHBOURS = 16
 
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 PLACE = np.uint64(CHUNK - 1)
 
 
-def pieces(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Parts of a text that together hold each of its stretches once, and where each part starts."""
-    data = np.frombuffer(text, np.uint8)
-    for start in range(0, len(data) - length + 1, CHUNK - length):
-        yield start, data[start : start + CHUNK - 1]
+def pieces(text: bytes, length: int, margin: int = 0) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Parts of a text: the range of stretches that start in it, and the place and bytes of all that they touch.
+
+    With a ``margin``, that many more bytes come on both sides.
+    """
+    data, step = np.frombuffer(text, np.uint8), CHUNK // 2
+    for start in range(0, len(data) - length + 1, step):
+        place = max(0, start - margin)
+        yield start, start + step, place, data[place : start + step + length - 1 + margin]
 
 
 def stretch_hashes(data: np.ndarray) -> Callable[..., np.ndarray]:
@@ -49,8 +54,8 @@ def stretch_hashes(data: np.ndarray) -> Callable[..., np.ndarray]:
     return lambda starts, ends: mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of stretches with the same anchor: first start, number of starts, the anchor's hash, the run's hash."""
+def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of stretches with the same anchor: hashes of its suffix and of the run, first start, starts, anchor."""
     hashed = stretch_hashes(data)
     size = min(ANCHOR, length)
     hashes = hashed(slice(0, len(data) - size + 1), slice(size, None))
@@ -64,31 +69,76 @@ def anchored(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     anchors = (least & PLACE).astype(np.int64)
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     last = np.append(first[1:], len(anchors))
-    before = (anchors[first] - first).astype(np.uint64)
-    return first, last - first, hashes[anchors[first]], mixed(hashed(first, last + length - 1) + before)
+    anchors = anchors[first]
+    run = mixed(hashed(first, last + length - 1) + (anchors - first).astype(np.uint64))
+    return hashes[anchors], run, first, last - first, anchors
 
 
-def suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """The indexed suffixes of documents (id, mark, text): the hashes of suffix and run, and the run's place."""
+def neighbours(runs: pa.StructArray, width: int) -> tuple[np.ndarray, ...]:
+    """Runs (start, starts, anchor) cut every ``width`` starts, counted from the anchor.
+
+    Gives where the cut begins, its first and number of starts that belong to the run, and the anchor.
+    """
+    first, starts, anchors = (c.to_numpy() for c in runs.flatten())
+    low = (first - anchors) // width
+    cuts = (first + starts - 1 - anchors) // width - low + 1
+    run = np.repeat(np.arange(len(first)), cuts)
+    begin = anchors[run] + width * (low[run] + np.arange(len(run)) - np.repeat(np.cumsum(cuts) - cuts, cuts))
+    own = np.maximum(begin, first[run])
+    return begin, own, np.minimum(begin + width, (first + starts)[run]) - own, anchors[run]
+
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def indexed(docs: DataFrame, find: Callable[[bytes, pa.Scalar | None], Iterator[tuple[np.ndarray, ...]]]) -> DataFrame:
+    """What ``find`` gives for the text, and for the runs if there are any, of documents (id, mark, text, runs)."""
+    names = ["suffix", "run", "start", "starts", "anchor"]
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            for row, text in enumerate(batch.column(2).cast(pa.binary())):
-                for start, data in pieces(text.as_py() or b"", length):
-                    first, starts, suffix, run = anchored(data, length)
-                    rows.append(np.full(len(first), row))
-                    found.append((suffix.view(np.int64), run.view(np.int64), first + start, starts))
+            runs = batch.column(3) if batch.num_columns > 3 else [None] * batch.num_rows
+            for row, (text, own) in enumerate(zip(batch.column(2).cast(pa.binary()), runs)):
+                for columns in find(text.as_py() or b"", own):
+                    rows.append(np.full(len(columns[0]), row))
+                    found.append([c.view(np.int64) for c in columns])
             if found:
                 at = pa.array(np.concatenate(rows))
                 columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), *columns],
-                    ["id", "mark", "suffix", "run", "start", "starts"],
-                )
+                columns = [batch.column(0).take(at), batch.column(1).take(at), *columns]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "mark", *names])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sample, f"id {kind}, mark long, suffix long, run long, start long, starts long")
+    return docs.mapInArrow(index, f"id {kind}, mark long, " + ", ".join(f"{n} long" for n in names))
+
+
+def suffixes(docs: DataFrame, length: int) -> DataFrame:
+    """The indexed suffixes of documents (id, mark, text), each with the run of stretches that it stands for."""
+
+    def sample(text: bytes, _: None) -> Iterator[tuple[np.ndarray, ...]]:
+        for start, _, _, data in pieces(text, length):
+            suffix, run, first, starts, anchors = anchored(data, length)
+            yield suffix, run, first + start, starts, anchors + start
+
+    return indexed(docs, sample)
+
+
+def compared(docs: DataFrame, length: int, width: int) -> DataFrame:
+    """The runs of documents (id, mark, text, runs), cut into ``width`` neighbouring stretches.
+
+    ``suffix`` is now the hash of what all neighbours share, and ``run`` that of all that the run's own ones cover.
+    """
+
+    def compare(text: bytes, runs: pa.Scalar) -> Iterator[tuple[np.ndarray, ...]]:
+        cuts = neighbours(runs.values, width)
+        for low, high, place, data in pieces(text, length, width):
+            begin, own, starts, anchors = (c[(cuts[1] >= low) & (cuts[1] < high)] for c in cuts)
+            if len(begin):
+                # The way to the anchor is part of both hashes, so that neighbours only meet in the same order.
+                hashed, a, b = stretch_hashes(data), begin - place, own - place
+                shared = hashed(a + width - 1, a + length) + (anchors - begin).view(np.uint64)
+                whole = hashed(b, b + starts - 1 + length) + (anchors - own).view(np.uint64)
+                yield mixed(shared), mixed(whole), own, starts, anchors
+
+    return indexed(docs, compare)
 
 
 @dataclass
@@ -102,76 +152,24 @@ class SuffixFamily:
     alike: list[DataFrame] = field(default_factory=list)
 
     def add(self, batch: DataFrame) -> None:
-        counted = settled(batch.groupBy("suffix").agg(F.count("*").alias("places")).sortWithinPartitions("suffix"), "level")
-        self.alike.append(counted.where("places > 1").select("suffix"))
-        fresh = counted.select("suffix")
+        # Levels merge only when the next batch comes, so the last ones never merge in vain.
+        while len(self.levels) > 1 and self.levels[-2][0] < 2 * self.levels[-1][0]:
+            merged = self.levels.pop()[1].union(self.levels.pop()[1]).distinct().sortWithinPartitions("suffix")
+            merged = settled(merged, "level")
+            self.levels.append((merged.count(), merged))
+        fresh = batch.groupBy("suffix").agg((F.count("*") > 1).alias("met"))
         for _, level in self.levels:
-            self.alike.append(settled(fresh.join(level, "suffix", "left_semi"), "alike"))
-        size = fresh.count()
-        while self.levels and self.levels[-1][0] < 2 * size:
-            fresh = fresh.union(self.levels.pop()[1]).distinct().sortWithinPartitions("suffix")
-            fresh = settled(fresh, "level")
-            size = fresh.count()
-        self.levels.append((size, fresh))
+            fresh = fresh.join(level.withColumn("_there", F.lit(True)), "suffix", "left")
+            fresh = fresh.select("suffix", (F.col("met") | F.col("_there").isNotNull()).alias("met"))
+        fresh = settled(fresh.sortWithinPartitions("suffix"), "level")
+        self.alike.append(fresh.where("met").select("suffix"))
+        self.levels.append((fresh.count(), fresh.select("suffix")))
 
     def repeated(self) -> DataFrame:
         """The suffixes that begin at two places or more, once each."""
         return reduce(DataFrame.union, self.alike).distinct()
 
 
-def compared(docs: DataFrame, length: int) -> DataFrame:
-    """Stretches of documents (id, mark, text, runs) that start in ``runs``.
-
-    A stretch that repeats within what one task compares at a time is told at once: its places come without a hash,
-    and one of them once more with a hash and two copies. All other stretches come with their hash and one copy.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, count = [], 0
-            for row, (text, runs) in enumerate(zip(batch.column(2).cast(pa.binary()), batch.column(3))):
-                runs = runs.values.flatten()
-                first, starts = (c.to_numpy(zero_copy_only=False) for c in runs)
-                order = np.argsort(first)
-                first, starts = first[order], starts[order]
-                wanted = np.repeat(first - np.cumsum(starts) + starts, starts) + np.arange(starts.sum())
-                for start, data in pieces(text.as_py(), length):
-                    a, b = np.searchsorted(wanted, [start, start + len(data) - length + 1])
-                    if a == b:
-                        continue
-                    at = wanted[a:b] - start
-                    held.append((np.full(b - a, row), wanted[a:b], stretch_hashes(data)(at, at + length)))
-                    count += b - a
-                    if count > HELD:
-                        yield told(batch, held)
-                        held, count = [], 0
-            if held:
-                yield told(batch, held)
-
-    def told(batch: pa.RecordBatch, held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        rows, starts, hashes = (np.concatenate(c) for c in zip(*held))
-        _, one, which, copies = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-        known = np.flatnonzero(copies[which] > 1)
-        breaks = np.append(True, (np.diff(rows[known]) != 0) | (np.diff(starts[known]) != 1))[: len(known)]
-        first = known[breaks]
-        last = known[np.append(np.flatnonzero(breaks)[1:], len(known)) - 1] if len(known) else known
-        at = pa.array(np.concatenate([first, one]))
-        hashes = np.append(np.zeros(len(first), np.int64), hashes[one].view(np.int64))
-        return pa.RecordBatch.from_arrays(
-            [
-                *(batch.column(i).take(pa.array(rows).take(at)) for i in (0, 1)),
-                pa.array(starts).take(at),
-                pa.array(np.concatenate([starts[last], starts[one]]) + length),
-                pa.array(hashes, mask=np.arange(len(at)) < len(first)),
-                pa.array(np.append(np.zeros(len(first), np.int64), np.minimum(copies, 2))),
-            ],
-            ["id", "mark", "start", "end", "stretch", "copies"],
-        )
-
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(compare, f"id {kind}, mark long, start long, end long, stretch long, copies long")
-
-
 def same_row(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on id and mark, where a null id equals another."""
     right = right.withColumnsRenamed({"id": "_id", "mark": "_mark"})
@@ -179,27 +177,62 @@ def same_row(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return joined.drop("_id", "_mark")
 
 
+def told_apart(found: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the runs that repeat as a whole, and the runs that may repeat in part.
+
+    Of equal runs, only one is compared further.
+    """
+    place = F.struct("id", "mark", "start", "starts", "anchor")
+    runs = settled(found.groupBy("suffix", "run").agg(F.count("*").alias("copies"), F.min(place).alias("one")), "runs")
+    repeated = broadcast_if_small(runs.where("copies > 1").select("suffix", "run"))
+    whole = found.join(repeated, ["suffix", "run"], "left_semi")
+    whole = whole.select("id", "mark", "start", (F.col("start") + F.col("starts") + length - 1).alias("end"))
+    differ = runs.groupBy("suffix").agg(F.count("*").alias("runs")).where("runs > 1")
+    return whole, runs.join(differ, "suffix", "left_semi").select("one.*")
+
+
+def with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The documents (id, mark, text) that hold any of ``runs``, with a list of theirs."""
+    runs = runs.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "starts", "anchor")).alias("runs"))
+    runs = settled(runs, "open")
+    # Their ids are few enough to be sent around more often than the lists, and then only these texts move.
+    texts = same_row(texts, broadcast_if_small(runs.select("id", "mark")), "left_semi")
+    return same_row(texts, runs, "inner")
+
+
 def repeated_spans(texts: DataFrame, length: int, batches: int) -> DataFrame:
     """Where documents (id, mark, text) hold bytes of repeated stretches: id, mark, start and end, with overlaps."""
     found = settled(suffixes(texts, length).withColumn("batch", F.pmod("mark", F.lit(batches))), "suffixes")
     family = SuffixFamily()
     for batch in range(batches):
         family.add(found.where(F.col("batch") == batch))
-    found = settled(found.join(settled(family.repeated(), "repeated"), "suffix", "left_semi").drop("batch"), "alike")
+    repeated = broadcast_if_small(settled(family.repeated(), "repeated"))
+    spans, runs = told_apart(settled(found.join(repeated, "suffix", "left_semi").drop("batch"), "alike"), length)
+    for width in (min(NEIGHBOURS, length), 1):
+        more, runs = told_apart(settled(compared(with_runs(texts, runs), length, width), "compared"), length)
+        spans = spans.union(more)
+    return spans
 
-    # Runs that are equal as a whole need no closer look than one of them. Different runs may share some stretches.
-    one = F.min(F.struct("id", "mark", "start", "starts")).alias("one")
-    runs = settled(found.groupBy("suffix", "run").agg(F.count("*").alias("copies"), one), "runs")
-    whole = found.join(runs.where("copies > 1").select("suffix", "run"), ["suffix", "run"], "left_semi")
-    whole = whole.select("id", "mark", "start", (F.col("start") + F.col("starts") + length - 1).alias("end"))
-    differ = runs.groupBy("suffix").agg(F.count("*").alias("runs")).where("runs > 1")
-    open_runs = runs.join(differ, "suffix", "left_semi").select("one.*")
-    open_runs = open_runs.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "starts")).alias("runs"))
-    stretches = settled(compared(same_row(texts, open_runs, "inner"), length), "stretches")
-    places = ["id", "mark", "start", "end"]
-    copies = F.sum("copies").over(Window.partitionBy("stretch"))
-    met = stretches.where("stretch IS NOT NULL").withColumn("copies", copies).where("copies > 1")
-    return whole.union(stretches.where("stretch IS NULL").select(places)).union(met.select(places))
+
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """The spans of each document (id, mark) without overlaps, in one list."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = []
+            for own in batch.column(2):
+                start, end = (c.to_numpy() for c in own.values.flatten())
+                order = np.argsort(start)
+                start, end = start[order], np.maximum.accumulate(end[order])
+                first = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+                last = np.append(first[1:], len(start)) - 1
+                lists.append([{"start": a, "end": b} for a, b in zip(start[first].tolist(), end[last].tolist())])
+            lists = pa.array(lists, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["id", "mark", "spans"])
+
+    kind = spans.schema["id"].dataType.simpleString()
+    spans = spans.groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return spans.mapInArrow(join, f"id {kind}, mark long, spans array<struct<start: long, end: long>>")
 
 
 def cut(docs: DataFrame) -> DataFrame:
@@ -208,17 +241,11 @@ def cut(docs: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
-                text = text.as_py() or b""
-                if not spans.is_valid:
-                    rows.append((len(text), 0, 0, text))
-                    continue
-                depth = np.zeros(len(text) + 1, np.int64)
-                for column, step in zip(spans.values.flatten(), (1, -1)):
-                    np.add.at(depth, column.to_numpy(zero_copy_only=False), step)
-                gone = np.cumsum(depth[:-1]) > 0
-                runs = int(gone[0]) + np.count_nonzero(gone[1:] & ~gone[:-1])
-                rows.append((len(text), int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()))
+            for text, spans in zip(batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
+                text, spans = text.as_py() or b"", spans or []
+                ends = [0, *(s["end"] for s in spans)]
+                kept = b"".join(text[a:b] for a, b in zip(ends, [*(s["start"] for s in spans), len(text)]))
+                rows.append((len(text), len(text) - len(kept), len(spans), kept))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "bytes", "removed", "spans", "kept"])
@@ -240,9 +267,8 @@ def without_repeated_passages(
     """
     text = F.col(text_column).cast("string")
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
-    spans = repeated_spans(texts, length, batches)
-    spans = spans.groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    found = cut(same_row(texts, settled(spans, "spans"), "left").select("id", "text", "spans"))
+    spans = settled(joined_spans(repeated_spans(texts, length, batches)), "spans")
+    found = cut(same_row(texts, spans, "left").select("id", "text", "spans"))
     return found.withColumnRenamed("id", id_column)
 
 
