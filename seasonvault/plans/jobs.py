@@ -2,10 +2,10 @@
 
 * ``bronze_to_silver``: one season of one feed: land it (gates, raw write), then,
   only if that succeeded, clean it from the raw layer (gates, cleaned write).
-* ``land_and_clean``: many seasons of one feed in one pass. Landing and cleaning
-  gates are judged per season before anything is written, and only seasons that
-  pass every gate are written, to both layers. Four Spark actions cover any
-  number of seasons: landing gates, cleaning gates, raw write, cleaned write.
+* ``land_and_clean``: many seasons of one feed in one pass, each judged as if it
+  ran alone: a season that passes landing is landed, and one that also passes
+  cleaning is cleaned. Four Spark actions cover any number of seasons: landing
+  gates, cleaning gates, raw write, cleaned write.
 * ``season_backfill``: ``land_and_clean`` over landed seasons.
 * ``replace_season``: ``land_and_clean`` of a full re-delivery of one season.
 * ``refresh_season``: one season of every feed, each isolated from the others'
@@ -205,7 +205,7 @@ def _log_failures(run: SeasonsRun) -> None:
     for season in run.landing:
         failure = run.failed_gate(season)
         if failure is not None:
-            LOG.warning("%s season %s not written, gate %s: %s", run.dataset, season, failure.failed_gate, failure.message)
+            LOG.warning("%s season %s failed, gate %s: %s", run.dataset, season, failure.failed_gate, failure.message)
 
 
 def land_and_clean(
@@ -219,14 +219,17 @@ def land_and_clean(
     loaded_at: datetime | None = None,
     min_rows: int = 1,
     rows_per_file: int = ROWS_PER_FILE,
+    both_or_neither: bool = False,
 ) -> SeasonsRun:
     """Land and clean ``seasons`` of ``source`` with every gate judged before any write.
 
     Each season is judged on its own (null keys, at least ``min_rows`` rows,
     non-empty cleaning, null rates within the season), and deduplication never
-    mixes seasons, so the result equals separate per-season runs. Seasons that
-    fail, or have no rows, write nothing and keep their old partitions in both
-    layers; with ``strict`` the first failure raises instead. The cleaned rows
+    mixes seasons, so the result equals separate per-season runs. A season that
+    fails at landing, or has no rows, keeps its old partitions in both layers. One
+    that fails only in cleaning has its raw partition replaced and keeps its old
+    cleaned one; with ``both_or_neither`` it keeps both. With ``strict`` the first
+    failure raises instead, and nothing is written. The cleaned rows
     are computed once from the typed source rows (exactly what the raw layer
     receives) and persisted across the gate aggregate and both writes;
     ``rows_per_file`` sizes the cleaned files.
@@ -266,9 +269,11 @@ def land_and_clean(
             for verdict in cleaning.values():
                 verdict.raise_if_failed()
         passing = [s for s, v in cleaning.items() if v.passed]
+        landed = passing if both_or_neither else landable
+        if landed:
+            sink_bronze(kept.where(F.col(feeds.SEASON).isin(landed)), lake.bronze(spec.name))
         if passing:
             season_in = F.col(feeds.SEASON).isin(passing)
-            sink_bronze(kept.where(season_in), lake.bronze(spec.name))
             season_rows = {s: cleaning[s].rows for s in passing}
             sink_silver(
                 sized_for_write(cleaned.where(season_in), season_rows, rows_per_file),
