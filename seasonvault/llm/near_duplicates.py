@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonvault.llm.components import connected_components
 from seasonvault.llm.hashing import chunks, shingle_hashes, text_bytes, word_hashes
 from seasonvault.llm.tables import broadcast_if_small, corpus_table, settled
+from seasonvault.operators.components import connected_components
 
 SHINGLE = 5
 PERCENT = 80

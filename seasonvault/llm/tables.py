@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seasonvault.sources.workspace import shared_folder
+from seasonvault.sources.workspace import settled
+
+__all__ = ["broadcast_if_small", "corpus_table", "numbered", "settled"]
 
 # Rows that one task numbers; a larger group is numbered by several tasks.
 ROWS_PER_TASK = 100_000
@@ -22,18 +23,6 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def settled(df: DataFrame, name: str = "step") -> DataFrame:
-    """``df`` written once to the session's shared folder and read back.
-
-    The result no longer depends on what computed it, so several jobs can read it and
-    a lost executor costs one file read instead of a recomputation.
-    """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, most: int = MOST_BROADCAST) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``most`` rows; a larger one is left to a shuffle join.
 
