@@ -39,10 +39,10 @@ class GateFailure(ValueError):
 
 @dataclass(frozen=True)
 class SeasonVerdict:
-    """The outcome of one stage's gates for one season."""
+    """The outcome of one stage's gates for one season, or for the rows without one."""
 
     dataset: str
-    season: int
+    season: int | None
     rows: int
     failed_gate: str | None = None
     message: str | None = None
@@ -150,6 +150,23 @@ def min_rows_report(
     )
 
 
+def load_verdicts(metrics: Iterable[Row], dataset: str, keys: Sequence[str], min_rows: int = 1) -> dict[int | None, SeasonVerdict]:
+    """Judge collected landing metrics as one load, whatever seasons its rows carry.
+
+    Raises ``GateFailure`` on the first key, in list order, that has nulls anywhere in the load, else on fewer
+    than ``min_rows`` rows in total (equality passes). Otherwise every season present passes, also rows without one.
+    """
+    metrics = list(metrics)
+    rows = sum(r["rows"] for r in metrics)
+    for i, key in enumerate(keys):
+        nulls = sum(r[f"null_{i}"] for r in metrics)
+        if nulls:
+            raise GateFailure(dataset, "non_null_keys", f"{dataset}: key {key} is null in {nulls} of {rows} rows")
+    if rows < min_rows:
+        raise GateFailure(dataset, "min_rows", f"{dataset}: {rows} rows arrived; {min_rows} or more are needed")
+    return {r["season"]: SeasonVerdict(dataset, r["season"], r["rows"]) for r in metrics}
+
+
 def landing_verdicts(
     metrics: Iterable[Row],
     dataset: str,

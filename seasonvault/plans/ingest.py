@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonvault import feeds
@@ -23,10 +22,11 @@ from seasonvault.operators.gates import (
     check_required_columns,
     landing_metrics,
     landing_verdicts,
+    load_verdicts,
 )
-from seasonvault.schema import find_column
+from seasonvault.schema import find_column, quoted
 from seasonvault.sources.landing import season_list
-from seasonvault.sources.layers import in_column_order, layer_schema, read_written, sink_bronze
+from seasonvault.sources.layers import in_column_order, in_seasons, layer_schema, read_written, sink_bronze
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,8 @@ class LandingResult:
     def read(self, spark: SparkSession) -> DataFrame:
         """The written season partitions read back, in the landed column order."""
         if not self.written:
+            if not self.failed and self.schema is not None:
+                return spark.createDataFrame([], self.schema).select(*map(quoted, self.columns))
             raise GateFailure(self.dataset, "min_rows", f"{self.dataset}: no season was written")
         back = read_written(spark, self.path, self.written, self.schema, self.partition_by)
         return in_column_order(back, self.columns)
@@ -73,16 +75,15 @@ def ingest_bronze(
 
     ``source`` is a DataFrame or a loader called with the season list. A source
     without a season column stands for the single season named and gets it as
-    an int; an existing season column is cast to int and kept, and seasons found there
-    land too, each in its own partition. A row whose season is null fails the run. Before anything
-    is written the run fails if a required column is absent (naming every
-    missing one), if a key is null (naming the first such key and its count),
-    or if a season has fewer than ``min_rows`` rows (equality passes).
-
-    With ``strict`` (one season, as a job runs it) any failure raises
-    ``GateFailure`` and nothing is written. Without it, the seasons that pass
-    are written and the verdicts say which failed and why. Writes replace only
-    the season partitions written.
+    an int. An existing season column is cast to int and kept: each row lands in the
+    partition of its own season, and rows without one in a partition of their own.
+
+    With ``strict`` the source is one load. Before anything is written it fails,
+    raising ``GateFailure``, if a required column is absent (naming every missing
+    one), if a key is null (naming the first such key and its count), or if it has
+    fewer than ``min_rows`` rows in all (equality passes), however few a season has.
+    Without it, the seasons named are judged one by one; those that pass are written,
+    and the verdicts say which failed and why. Writes replace only the partitions written.
     """
     wanted = season_list(seasons)
     df = source(wanted) if callable(source) and not isinstance(source, DataFrame) else source
@@ -92,15 +93,15 @@ def ingest_bronze(
     check_required_columns(typed, dataset, required_keys)
 
     metrics = landing_metrics(typed, required_keys).collect()
-    wanted += sorted({r["season"] for r in metrics} - {None, *wanted})
-    verdicts = landing_verdicts(metrics, dataset, required_keys, wanted, min_rows)
     if strict:
-        for verdict in verdicts.values():
-            verdict.raise_if_failed()
+        verdicts = load_verdicts(metrics, dataset, required_keys, min_rows)
+    else:
+        wanted += sorted({r["season"] for r in metrics} - {None, *wanted})
+        verdicts = landing_verdicts(metrics, dataset, required_keys, wanted, min_rows)
 
     passing = [s for s, v in verdicts.items() if v.passed]
     if passing:
-        rows = typed if len(passing) == len(wanted) else typed.where(F.col(feeds.SEASON).isin(passing))
+        rows = typed if len(passing) == len(verdicts) else typed.where(in_seasons(passing))
         sink_bronze(rows, bronze_path, partition_by=partition_by)
     for season in passing:
         log.info("landed %s season=%s rows=%s in %s", dataset, season, verdicts[season].rows, bronze_path)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,8 +42,10 @@ class Lake:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
 
-def partition_path(table_path: str, season: int) -> str:
-    return f"{table_path.rstrip('/')}/season={int(season)}"
+def partition_path(table_path: str, season: int | None) -> str:
+    """The folder of one season; rows without a season have a folder of their own."""
+    name = "__HIVE_DEFAULT_PARTITION__" if season is None else int(season)
+    return f"{table_path.rstrip('/')}/season={name}"
 
 
 def write_layer(
@@ -135,19 +137,24 @@ def scan_partition(
 def scan_partitions(
     spark: SparkSession,
     table_path: str,
-    seasons: Iterable[int],
+    seasons: Iterable[int | None],
     *,
     merge_schema: bool = False,
     schema: StructType | None = None,
 ) -> DataFrame:
     """Read several season partitions of a layer table, keeping the season column.
 
+    None stands for the rows without a season.
+
     Only the named partition folders are listed, so their schema is taken from
     their own files even when other seasons were written with other columns.
     A writer that knows what it wrote passes ``schema`` (season included) and
     spares the footer reads.
     """
-    paths = [partition_path(table_path, s) for s in season_list(seasons)]
+    wanted = [seasons] if isinstance(seasons, int) else list(seasons)
+    if not wanted:
+        raise ValueError("at least one season is required")
+    paths = sorted({partition_path(table_path, s) for s in wanted})
     reader = spark.read.option("basePath", table_path)
     if schema is not None:
         reader = reader.schema(schema)
@@ -164,13 +171,20 @@ def scan_partitions(
 
 
 def read_written(
-    spark: SparkSession, table_path: str, seasons: Iterable[int], schema: StructType | None, partition_by: Sequence[str]
+    spark: SparkSession, table_path: str, seasons: Iterable[int | None], schema: StructType | None, partition_by: Sequence[str]
 ) -> DataFrame:
     """The rows of ``seasons`` in a table written with ``partition_by``, whatever columns those are."""
     if tuple(partition_by) == ("season",):
         return scan_partitions(spark, table_path, seasons, schema=schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path).where(F.col("season").isin(season_list(seasons)))
+    return reader.parquet(table_path).where(in_seasons(seasons))
+
+
+def in_seasons(seasons: Iterable[int | None]) -> Column:
+    """Whether the row is of one of ``seasons``; None stands for rows without a season."""
+    seasons = list(seasons)
+    named = F.col("season").isin([int(s) for s in seasons if s is not None])
+    return named | F.col("season").isNull() if None in seasons else named
 
 
 def read_table(spark: SparkSession, table_path: str, *, merge_schema: bool = False) -> DataFrame:
