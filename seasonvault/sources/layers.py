@@ -42,10 +42,13 @@ class Lake:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
 
+# How Spark names the partition of rows whose partition column is null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def partition_path(table_path: str, season: int | None) -> str:
     """The folder of one season; rows without a season have a folder of their own."""
-    name = "__HIVE_DEFAULT_PARTITION__" if season is None else int(season)
-    return f"{table_path.rstrip('/')}/season={name}"
+    return f"{table_path.rstrip('/')}/season={NO_VALUE if season is None else int(season)}"
 
 
 def write_layer(
@@ -195,6 +198,16 @@ def read_table(spark: SparkSession, table_path: str, *, merge_schema: bool = Fal
     return reader.parquet(table_path)
 
 
+def read_if_written(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """A whole layer table read with ``schema``, without rows if it was never written."""
+    try:
+        return spark.read.schema(schema).parquet(table_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def layer_schema(schema: StructType, partition_by: Sequence[str] = ("season",)) -> StructType:
     """The schema a layer read gives back for rows written with ``schema``: data
     columns in order, then the partition columns."""
