@@ -38,6 +38,9 @@ class Lake:
     def silver(self, dataset: str) -> str:
         return f"{self.root.rstrip('/')}/silver/{dataset}"
 
+    def gold(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/gold/{table}"
+
     def checkpoints(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
@@ -69,6 +72,8 @@ def write_layer(
     Without adaptive execution a rebalance would put each partition value in one
     task, so it is then skipped.
     """
+    if _landed_by_stream(df.sparkSession, path):
+        raise ValueError(f"{path} is written by a stream; readers follow its log and would not see a batch write")
     cols = list(partition_by or ())
     if rebalance and cols and _adaptive(df):
         df = df.hint("rebalance", *cols)
@@ -77,6 +82,17 @@ def write_layer(
     return path
 
 
+def _landed_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a stream wrote the table at ``path``: its log then decides which files belong to it."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_spark_metadata")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
+
+
 def _adaptive(df: DataFrame) -> bool:
     """Whether the session re-plans at run time, which is what splits a big
     partition value over several tasks when rebalancing."""

@@ -88,15 +88,22 @@ def _stream_folder(path: str, some_file: str | None) -> tuple[str, str | None]:
     return stripped, None
 
 
-def raw_layer_stream(spark: SparkSession, raw_path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+def raw_layer_stream(
+    spark: SparkSession, raw_path: str, *, schema: StructType | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A stream of the rows that a landing stream commits to the raw layer.
 
     Spark reads a file-sink folder through the sink's commit log, so only whole,
     committed batches are seen, with ``season`` from the partition folders. This
     chains landing and cleaning: each stream keeps its own checkpoint and
-    restarts on its own.
+    restarts on its own. With ``schema``, the landing stream need not have started yet.
     """
-    reader = spark.readStream.schema(spark.read.parquet(raw_path).schema).format("parquet")
+    if schema is None:
+        schema = spark.read.parquet(raw_path).schema
+    else:
+        # A stream needs its folder. Without rows this only creates it, and changes nothing if it exists.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(feeds.SEASON).parquet(raw_path)
+    reader = spark.readStream.schema(schema).format("parquet")
     reader = reader.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -2,7 +2,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import duck
-from seasonvault.sources.layers import read_table
+from seasonvault.sources.layers import read_table, sink_bronze
+from seasonvault.streaming.chain import PlayStreamChain, pbp_stream_chain
 from seasonvault.streaming.plays import arriving_files, clean_play_stream, land_play_stream
 
 
@@ -167,3 +168,51 @@ def test_a_stream_can_start_on_an_empty_folder(spark, tmp_path):
     finally:
         query.stop()
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_chained_stages_stop_and_restart_on_their_own(spark, arrivals, lake, small_landing):
+    folder, parts, table = arrivals
+    _arrive(folder, parts, 1)
+    schema = spark.read.parquet(str(folder)).schema
+    chain = PlayStreamChain(spark, lake, schema)
+    steady = {"processingTime": "100 milliseconds"}
+
+    def arriving():
+        return arriving_files(spark, str(folder), schema=schema, max_files_per_trigger=1)
+
+    # Cleaning runs before anything has landed, and on while landing starts, stops and starts again.
+    cleaning = chain.start_cleaning(steady)
+    chain.start_landing(arriving()).await_termination()
+    landing = chain.start_landing(arriving(), steady)
+    _arrive(folder, parts, 2)
+    landing.landed.processAllAvailable()
+    landing.stop()
+    cleaning.processAllAvailable()
+    # Landing runs on while cleaning is stopped and started again.
+    landing = chain.start_landing(arriving(), steady)
+    cleaning.stop()
+    _arrive(folder, parts, 4)
+    landing.landed.processAllAvailable()
+    landing.rejected.processAllAvailable()
+    cleaning = chain.start_cleaning(steady, max_files=3)
+    cleaning.processAllAvailable()
+    landing.stop()
+    cleaning.stop()
+
+    raw = read_table(spark, lake.bronze("pbp"))
+    keyed = spark.read.parquet(f"{small_landing}/pbp.parquet").where("game_id IS NOT NULL AND play_id IS NOT NULL")
+    keyed = keyed.withColumn("season", keyed.season.cast("int"))
+    assert _bag(raw, schema.names) == _bag(keyed, schema.names)
+    assert read_table(spark, lake.bronze("pbp_rejected")).count() == table.num_rows - keyed.count()
+    keys = ["season", "game_id", "play_id"]
+    want = keyed.withColumn("play_id", keyed.play_id.cast("int")).select(keys).distinct()
+    assert _bag(read_table(spark, lake.silver("pbp")), keys) == _bag(want, keys)
+
+
+def test_batch_writes_keep_off_tables_of_a_stream(spark, lake, small_landing):
+    assert pbp_stream_chain(spark, small_landing, lake).count() > 0
+    for path in (lake.bronze("pbp"), lake.silver("pbp")):
+        rows = read_table(spark, path)
+        with pytest.raises(ValueError, match="stream"):
+            sink_bronze(rows, path)
+        assert read_table(spark, path).count() == rows.count()
