@@ -11,14 +11,14 @@ it is checked as standing for that season.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonvault import feeds
-from seasonvault.operators.columns import strict_cast
+from seasonvault.operators.columns import filter_null_keys, strict_cast
 from seasonvault.operators.dedup import (
     PBP_SURVIVOR_ORDER_SQL,
     ROSTERS_SURVIVOR_ORDER_SQL,
@@ -33,8 +33,9 @@ from seasonvault.operators.gates import (
     null_rate_report,
     required_columns_report,
 )
-from seasonvault.plans.datasets import PBP, ROSTERS, SCHEDULES
+from seasonvault.plans.datasets import PBP, ROSTERS, SCHEDULES, DatasetSpec
 from seasonvault.sources.landing import read_landed
+from seasonvault.sources.workspace import settled
 
 # The season a re-delivery stands for.
 RESEND_SEASON = 2024
@@ -107,11 +108,50 @@ def gate_non_empty_report(
     return _union(reports)
 
 
+def null_flags_by_key(spec: DatasetSpec, typed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each key that cleaning keeps: season, the key (``key_0``...), whether each of ``columns`` is null in the row
+    that survives (``null_0``...), and ``open`` where that hangs on which of several equally preferred rows it is.
+
+    Only the key, the preference and one flag per column are shuffled, one row per key and task.
+    """
+    first = spec.preference(typed)
+    keys = [k.alias(f"key_{i}") for i, k in enumerate(spec.clean_key(typed))]
+    nulls = [F.col(c).isNull() for c in columns]
+    # The highest preference with a null and with a value: where both are at the top, the flag is open.
+    flags = [F.max(F.struct("first", flag)).alias(flag) for i in range(len(columns)) for flag in (f"null_{i}", f"value_{i}")]
+    rows = filter_null_keys(typed, spec.required_keys).select(
+        feeds.SEASON, *keys, first.alias("first"),
+        *[n.alias(f"null_{i}") for i, n in enumerate(nulls)], *[(~n).alias(f"value_{i}") for i, n in enumerate(nulls)],
+    )
+    names = [feeds.SEASON, *[f"key_{i}" for i in range(len(keys))]]
+    found = rows.groupBy(*names).agg(*flags) if flags else rows.select(*names).distinct()
+    both = [F.col(f"null_{i}.null_{i}") & F.col(f"value_{i}.value_{i}") for i in range(len(columns))]
+    is_open = reduce(lambda a, b: a | b, both, F.lit(False)).alias("open")
+    return found.select(*names, *[F.col(f"null_{i}.null_{i}").alias(f"null_{i}") for i in range(len(columns))], is_open)
+
+
+def survivor_null_counts(spec: DatasetSpec, typed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``cleaned_metrics`` of the rows that cleaning emits, cleaning only those keys whose flags are open."""
+    found = settled(null_flags_by_key(spec, typed, columns), "null_flags")
+    nulls = [F.count_if(f"null_{i}").alias(f"null_{i}") for i in range(len(columns))]
+    metrics = found.where("NOT open").groupBy("season").agg(F.count("*").alias("rows"), *nulls)
+    names = [c for c in found.columns if c.startswith("key_")]
+    undecided = settled(found.where("open").select("season", *names), "undecided")
+    if undecided.isEmpty():
+        return metrics
+    # Stored by itself, the list of keys has a known size, and a short one is sent to the plays instead of shuffling them.
+    same = [typed[feeds.SEASON] == undecided["season"]]
+    same += [key == undecided[name] for key, name in zip(spec.clean_key(typed), names)]
+    rows = typed.join(undecided, reduce(lambda a, b: a & b, same), "left_semi")
+    sums = [F.sum(c).alias(c) for c in metrics.columns if c != "season"]
+    return metrics.unionByName(cleaned_metrics(spec.clean(rows), columns)).groupBy("season").agg(*sums)
+
+
 def gate_null_rate_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per feed, season with landed rows and gated column: null share of the cleaned rows.
 
-    The cleaned rows are what each season's cleaning emits (after deduplication),
-    computed for all seasons in one pass.
+    The cleaned rows are what each season's cleaning emits, after deduplication. Which repeat of a key survives only
+    matters where the best ones differ in what is null, so whole rows are compared for these keys alone.
     """
     reports = []
     for spec in (SCHEDULES, PBP, ROSTERS):
@@ -119,9 +159,8 @@ def gate_null_rate_report(spark: SparkSession, landing_dir: str) -> DataFrame:
         typed = landed.withColumn(feeds.SEASON, strict_cast(feeds.SEASON)).where(
             F.col(feeds.SEASON).isNotNull()
         )
-        cleaned = spec.clean(typed)
-        present = [c for c, _ in spec.null_rate_rules if c in cleaned.columns]
-        metrics = cleaned_metrics(cleaned, present)
+        present = [c for c, _ in spec.null_rate_rules if c in typed.columns]
+        metrics = survivor_null_counts(spec, typed, present)
         with_rows = typed.select(feeds.SEASON).distinct()
         metrics = with_rows.join(metrics, "season", "left").select(
             "season",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonvault import feeds
+from seasonvault.functions.scores import completeness
 from seasonvault.functions.strings import normalize_trim, normalize_upper, normalize_upper_trim
 from seasonvault.operators.columns import (
     cast_if_present,
@@ -68,15 +69,24 @@ def clean_rosters_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_delivery(df: DataFrame) -> Column:
+    """The delivery time of a row, or the same for all rows of a table without one."""
+    return F.col(feeds.DELIVERED_AT) if feeds.DELIVERED_AT in df.columns else F.lit(0)
+
+
 @dataclass(frozen=True)
 class DatasetSpec:
-    """One feed: landing keys, cleaning transform, cleaned-row key and gated columns."""
+    """One feed: landing keys, cleaning transform, cleaned-row key and gated columns.
+
+    ``preference`` is what decides first between repeats of a key; the highest value wins.
+    """
 
     name: str
     required_keys: tuple[str, ...]
     clean: Callable[[DataFrame], DataFrame]
     clean_key: Callable[[DataFrame], list[Column]]
     null_rate_rules: tuple[tuple[str, float], ...]
+    preference: Callable[[DataFrame], Column]
     renames: Mapping[str, str] = field(default_factory=dict)
 
     def cleaned_columns(self, landed_columns: list[str]) -> list[str]:
@@ -90,6 +100,7 @@ SCHEDULES = DatasetSpec(
     clean=clean_schedules_rows,
     clean_key=lambda df: [F.col("game_id")],
     null_rate_rules=feeds.SCHEDULES_NULL_RATE_RULES,
+    preference=latest_delivery,
 )
 
 PBP = DatasetSpec(
@@ -98,6 +109,7 @@ PBP = DatasetSpec(
     clean=clean_pbp_rows,
     clean_key=lambda df: [F.col("game_id"), F.col("play_id").cast("int")],
     null_rate_rules=feeds.PBP_NULL_RATE_RULES,
+    preference=latest_delivery,
 )
 
 ROSTERS = DatasetSpec(
@@ -106,6 +118,7 @@ ROSTERS = DatasetSpec(
     clean=clean_rosters_rows,
     clean_key=lambda df: [F.col(feeds.ROSTERS_SOURCE_KEY)],
     null_rate_rules=feeds.ROSTERS_NULL_RATE_RULES,
+    preference=lambda df: completeness(df, feeds.ROSTERS_COMPLETENESS_FIELDS),
     renames={feeds.ROSTERS_SOURCE_KEY: feeds.ROSTERS_PLAYER_KEY},
 )
 

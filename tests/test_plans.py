@@ -84,3 +84,13 @@ def test_no_python_in_any_read_only_query(spark, small_landing):
         text = plan(query(spark, small_landing))
         for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert node not in text, (query.__name__, node)
+
+
+def test_null_rates_shuffle_keys_and_flags_only(spark, small_landing):
+    from seasonvault.plans.audits import null_flags_by_key
+
+    plays = read_landed(spark, small_landing, "pbp")
+    text = plan(null_flags_by_key(PBP, plays, ["posteam", "defteam"]))
+    assert shuffles(text) == 1
+    assert "ReadSchema: struct<play_id:double,game_id:string,posteam:string,defteam:string,season:bigint,delivered_at:timestamp_ntz>" in text
+    assert "partial_max" in text
