@@ -50,6 +50,10 @@ ASIDE_NAMES = re.compile(
     r"related|recommended|share|sharing|social|tags|copyright|disclaimer)(?:$|[\s_-])",
     re.I,
 )
+# Names of what holds an article; beside them, a name of the list above describes the layout.
+CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story", "text"}
+# What a name starts with that only says which surroundings there are.
+LAYOUT = ("has-", "with-", "no-", "without-", "is-")
 CONTENT = {"article", "main"}
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -64,6 +68,8 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 SMOOTH = np.array([0.05, 0.2, 0.5, 0.2, 0.05])
 # What a path gains by lying in an element that marks the article; the best path has 1 without it.
 MARKED = 0.2
+# The share of the content paths' text that the element around the article holds.
+HOLDS = 0.8
 
 
 def set_aside(tag: str, attributes: str, open_tags: list[str]) -> bool:
@@ -75,21 +81,23 @@ def set_aside(tag: str, attributes: str, open_tags: list[str]) -> bool:
     values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
     if values.get("role", "").lower() in ASIDE_ROLES:
         return True
-    return any(ASIDE_NAMES.search(values.get(k, "")) for k in ("class", "id"))
+    given = " ".join(values.get(k, "") for k in ("class", "id")).lower().split()
+    return not CONTENT_NAMES & set(given) and any(ASIDE_NAMES.search(n) and not n.startswith(LAYOUT) for n in given)
 
 
-def page_blocks(page: str) -> list[tuple[str, bool, float, str]]:
-    """(path, set aside, share of link text, text) of each block of a page, in page order."""
+def page_blocks(page: str) -> list[tuple[str, bool, float, str, tuple[int, ...]]]:
+    """(path, set aside, share of link text, text, elements around it) of each block of a page, in page order."""
     found, parts, linked = [], [], 0
-    path: list[tuple[str, bool]] = []
+    path: list[tuple[str, bool, int]] = []
     in_link, at = False, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            tags = "/".join(tag for tag, _ in path)
-            found.append((tags, any(aside for _, aside in path), min(1.0, linked / len(text)), text))
+            tags = "/".join(tag for tag, _, _ in path)
+            around = tuple(number for _, _, number in path)
+            found.append((tags, any(aside for _, aside, _ in path), min(1.0, linked / len(text)), text, around))
         parts.clear()
         linked = 0
 
@@ -109,7 +117,7 @@ def page_blocks(page: str) -> list[tuple[str, bool, float, str]]:
             parts.append(" ")
         elif tag in BLOCKS:
             close()
-            names = [name for name, _ in path]
+            names = [name for name, _, _ in path]
             if token["end"]:
                 if tag in names:
                     del path[len(names) - 1 - names[::-1].index(tag) :]
@@ -123,16 +131,21 @@ def page_blocks(page: str) -> list[tuple[str, bool, float, str]]:
                     if path[i][0] in closed:
                         del path[i:]
                         break
-                path.append((tag, set_aside(tag, token["rest"] or "", [name for name, _ in path])))
+                path.append((tag, set_aside(tag, token["rest"] or "", [name for name, _, _ in path]), at))
     close()
     return found
 
 
 def main_text(page: str | None) -> str:
-    """The blocks of a page's content paths, one per line; empty if it has none."""
+    """The content of a page, one block per line; empty if it has none.
+
+    The scores of tag paths select the paths that carry the article. The innermost element around most of their text
+    holds the article, and all in it belongs to it: quotations, lists, tables and headings too, whatever their paths
+    score. Only what is set aside stays out.
+    """
     blocks = page_blocks(page or "")
     paths: dict[tuple[str, bool], list[float]] = defaultdict(lambda: [0, 0, 0, 0])
-    for path, aside, links, text in blocks:
+    for path, aside, links, text, _ in blocks:
         sums = paths[path, aside]
         sums[0] += 1
         sums[1] += len(text)
@@ -152,7 +165,22 @@ def main_text(page: str | None) -> str:
     # Headings are short but belong to the article; lists of links in it mostly do not.
     fused = np.where(marked, share * (fused + MARKED * (1 - 0.9 * links / length)), (1 - share) * fused)
     content = {key for key, score in zip(paths, fused) if score > 0.1 * fused.max()}
-    return "\n".join(text for path, a, _, text in blocks if (path, a) in content)
+    inside: dict[int, int] = defaultdict(int)
+    depths: dict[int, tuple[int, bool]] = {}
+    for path, a, _, text, around in blocks:
+        for depth, (number, tag) in enumerate(zip(around, path.split("/"))):
+            depths[number] = depth, tag in ("html", "body")
+            inside[number] += len(text) * ((path, a) in content)
+    most = HOLDS * sum(len(text) for path, a, _, text, _ in blocks if (path, a) in content)
+    holder = max((n for n in inside if inside[n] >= most), key=lambda n: depths[n][0], default=None)
+    # The page as a whole also holds what surrounds the article, and that is mostly links.
+    whole_page = holder is None or depths[holder][1]
+    return "\n".join(
+        text
+        for path, a, links, text, around in blocks
+        if (path, a) in content
+        or not a and (links < 0.5 if whole_page else holder in around)
+    )
 
 
 def extracted_pages(

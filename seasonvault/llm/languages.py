@@ -23,7 +23,8 @@ UNDETERMINED = "und"
 # Trigrams are counted in so many cells, which bounds the model to this many numbers per language.
 CELLS = 1 << 16
 TURNS = 12
-LETTER = re.compile(r"[^\W\d_]")
+# Letters, and numbers such as ½, which are told apart by their category.
+LETTERS = re.compile(r"[^\W\d_]+")
 
 # Bytes as counted: A-Z lower-cased, all other ASCII one mark between words, the rest as it is.
 CODES = np.zeros(256, dtype=np.uint32)
@@ -31,6 +32,11 @@ CODES[97:123] = CODES[65:91] = np.arange(97, 123)
 CODES[128:] = np.arange(128, 256)
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is of a Unicode letter category."""
+    return any(any(map(str.isalpha, found[0])) for found in LETTERS.finditer(text))
+
+
 def trigram_cells(texts: pa.Array) -> Iterator[np.ndarray]:
     """The cells of each text's trigrams, without those that hold two marks between words."""
     data, starts = text_bytes(texts)
@@ -84,14 +90,17 @@ def proportions(cells: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """The share of each language in a text; languages outside the selected set have none.
 
     The set starts with the likeliest single language. Of the others, those that a mixture of all
-    gives a share are tried in turn, the largest first.
+    gives a share are tried in turn, the largest first. A text too short for a trigram tells nothing, so all
+    languages share it evenly.
     """
+    if not len(cells):
+        return np.full(len(chances), 1 / len(chances))
     used, counts = np.unique(cells, return_counts=True)
     own = chances[:, used]
     alone = np.log(own) @ counts
     best = [int(np.argmax(alone))]
     shares, likelihood = np.ones(1), alone[best[0]]
-    if len(own) > 1 and len(cells):
+    if len(own) > 1:
         together, _ = mixture(own, counts)
         penalty = 2 * np.log(len(cells) + 1)
         for lang in np.argsort(-together):
@@ -123,7 +132,7 @@ def identified(
         for batch in batches:
             main, score, shares, fit = [], [], [], []
             for text, cells in zip(batch.column(1), trigram_cells(batch.column(1))):
-                letter = LETTER.search(text.as_py() or "")
+                letter = has_letter(text.as_py() or "")
                 if not names or not letter:
                     fit.append(0.0 if letter else None)
                     main.append(UNDETERMINED), score.append(0.0), shares.append([])

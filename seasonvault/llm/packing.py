@@ -53,9 +53,8 @@ def merge_ranks(vocabulary: str) -> dict[bytes, int]:
 def _encoding(vocabulary: str):
     import tiktoken
 
-    return tiktoken.Encoding(
-        "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merge_ranks(vocabulary), special_tokens={}
-    )
+    added = {t["content"]: t["id"] for t in json.loads(vocabulary).get("added_tokens") or []}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merge_ranks(vocabulary), special_tokens=added)
 
 
 def piece_starts(n: int, capacity: int) -> list[int]:
@@ -75,8 +74,8 @@ def tokenized_pieces(
 ) -> DataFrame:
     """Token ids of each document plus the end-of-text id, cut into pieces of ``capacity`` ids.
 
-    ``vocabulary`` is the content of a byte-level BPE file in ``tokenizers`` JSON; names of special
-    tokens in a text are ordinary text. Only documents longer than ``capacity`` are cut. Returns
+    ``vocabulary`` is the content of a byte-level BPE file in ``tokenizers`` JSON; where a text spells one of
+    its added tokens, that token's id stands for it. Only documents longer than ``capacity`` are cut. Returns
     the id column, piece, start, length, ids_crc32 and, if asked for, ids (little-endian unsigned
     32-bit). A null or empty text gives one piece that holds the end-of-text id alone. Other
     columns of ``docs`` are ignored.
@@ -90,7 +89,7 @@ def tokenized_pieces(
         for batch in batches:
             rows: dict[str, list] = defaultdict(list)
             for i, text in enumerate(batch.column(1)):
-                found = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 tokens = np.append(found, END_OF_TEXT).astype("<u4")
                 starts = piece_starts(len(tokens), capacity)
                 for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(tokens)])):
