@@ -4,7 +4,15 @@ import random
 
 import pyarrow.parquet as pq
 
-from seasonvault.plans.players import ID_TYPES, player_id_map, player_ids_map
+from helpers import sql_rows
+from seasonvault.plans.players import (
+    GOLD_PLAYER_STINTS_SQL,
+    ID_TYPES,
+    gold_player_stints,
+    player_id_map,
+    player_ids_map,
+    player_stints,
+)
 
 COLUMNS = ", ".join(f"{t} string" for t in ID_TYPES)
 
@@ -46,3 +54,20 @@ def test_landed_ids(spark, landing):
     rows = [tuple(r[t] for t in ID_TYPES) for r in pq.read_table(f"{landing}/player_ids.parquet").to_pylist()]
     rows += [(r["gsis_id"], r["espn_id"], None, None, None) for r in pq.read_table(f"{landing}/rosters.parquet").to_pylist()]
     assert sorted(map(tuple, player_id_map(spark, landing).collect())) == plain(rows)
+
+
+def test_stints_end_with_a_season_without_the_team(spark):
+    rows = [
+        (2001, "p", "aaa ", "QB"), (2002, "p", "\tAAA", "k"), (2002, "p", "AAA", " QB"), (2002, "p", "BBB", None), (2004, "p", "AAA", ""),
+        (2003, "p", None, "QB"), (2003, "p", " ", "QB"), (2003, None, "AAA", "QB"), (2003, "P", "AAA", "T"), (2001, "p", "aaa ", "QB"),
+    ]
+    found = player_stints(spark.createDataFrame(rows, "season long, gsis_id string, team string, position string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("P", "AAA", 2003, 2003, ["T"]), ("p", "AAA", 2001, 2002, ["K", "QB"]), ("p", "AAA", 2004, 2004, []), ("p", "BBB", 2002, 2002, []),
+    ]
+
+
+def test_landed_stints(spark, landing, lake):
+    columns, want = sql_rows(landing, GOLD_PLAYER_STINTS_SQL)
+    found = gold_player_stints(spark, landing, lake)
+    assert found.columns == columns and sorted(map(tuple, found.collect())) == sorted(want)
