@@ -71,6 +71,10 @@ def append_unseen(rows: DataFrame, path: str) -> int:
         return 0
     schema = layer_schema(rows.schema, PARTITIONS)
     stored = read_if_written(rows.sparkSession, path, schema).where(in_partitions(touched))
+    if stored.isEmpty():
+        # Nothing to compare with, as in a first load: whole rows are shuffled only to be written.
+        write_layer(rows, path, mode="append", partition_by=PARTITIONS, rebalance=True)
+        return rows.count()
     same = [*PARTITIONS, *feeds.PBP_KEYS, feeds.DELIVERED_AT, "_hash"]
     hashed = row_hash(rows.columns)
     stored = stored.withColumn("_hash", hashed).groupBy(*same).agg(F.count("*").alias("_stored"))
@@ -97,6 +101,11 @@ def merge_cleaned(cleaned: DataFrame, path: str, loaded_at: datetime | None = No
     seasons = [r[0] for r in fresh.select(feeds.SEASON).distinct().collect()]
     stored = read_if_written(spark, path, layer_schema(fresh.schema, PARTITIONS))
     stored = stored.where(in_seasons(seasons))
+    if stored.isEmpty():
+        touched = partitions_of(fresh)
+        if touched:
+            write_layer(fresh, path, partition_by=PARTITIONS, rebalance=True)
+        return touched
 
     new, old = F.col(f"new.{feeds.DELIVERED_AT}"), F.col(f"old.{feeds.DELIVERED_AT}")
     later = F.coalesce(new > old, new.isNotNull() & old.isNull())

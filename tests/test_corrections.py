@@ -8,6 +8,7 @@ import pytest
 from helpers import duck
 from seasonvault.plans.corrections import apply_play_delivery, pbp_apply_corrections
 from seasonvault.sources.layers import read_table
+from seasonvault.sources.workspace import settled
 
 COLUMNS = "season long, week double, game_id string, play_id double, posteam string, epa double, delivered_at timestamp_ntz"
 
@@ -58,6 +59,20 @@ def test_later_versions_win_and_only_their_weeks_change(spark, lake):
     assert files(lake.root) == stored
 
 
+def test_a_first_load_stores_whole_rows_only_once_on_the_way(spark, lake, monkeypatch):
+    """Rows that meet no stored ones are not compared, so they need no intermediate tables but the cleaned one."""
+    from seasonvault.plans import corrections
+
+    steps = []
+    monkeypatch.setattr(corrections, "settled", lambda df, name: steps.append(name) or settled(df, name))
+    plays = [(2023, 1.0, "a", 1.0, "xyz", 0.5, at(1)), (2023, 1.0, "a", 1.0, "xyz", 0.5, at(1)), (2024, None, "a", 2.0, "xyz", 0.1, at(2))]
+    touched = apply_play_delivery(spark.createDataFrame(plays, COLUMNS), lake)
+    assert sorted(map(tuple, touched), key=str) == [(2023, 1), (2024, None)]
+    assert steps == ["fresh"]
+    assert cleaned(spark, lake) == [(2023, 1, "a", 1, "XYZ", 0.5), (2024, None, "a", 2, "XYZ", 0.1)]
+    assert read_table(spark, lake.bronze("pbp")).count() == 3
+
+
 def test_a_load_stopped_between_its_partitions_is_completed(spark, lake):
     """Made up: the new week of a moved play was written, its old week not yet."""
     from seasonvault.plans.corrections import PARTITIONS
